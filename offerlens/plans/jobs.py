@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerlens import schemas
 from offerlens.operators import catalog, feeds, history, matching
 from offerlens.plans import compare, ingest, load
+from offerlens.session import tune_session
 from offerlens.sources import html_cards, pages as pages_src, tables
 
 AS_OF = compare.DEFAULT_AS_OF
@@ -21,19 +22,19 @@ OFFER_OUT = ["page_id", "pos"] + schemas.OFFER_COLUMNS
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, name)
+    return tables.read_table(tune_session(spark), data_dir, name)
 
 
 def _pages(spark, data_dir):
-    return pages_src.read_feed_pages(spark, tables.table_path(data_dir, "feed_pages"))
+    return pages_src.read_feed_pages(tune_session(spark), tables.table_path(data_dir, "feed_pages"))
 
 
 def _configs(spark, data_dir):
-    return tables.read_configs(spark, data_dir)
+    return tables.read_configs(tune_session(spark), data_dir)
 
 
 def _prices(spark, data_dir):
-    return tables.read_prices(spark, data_dir)
+    return tables.read_prices(tune_session(spark), data_dir)
 
 
 def _own(spark, data_dir, cpu_rule="own", gpu_mode="reference"):

@@ -15,12 +15,22 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings the staged plans rely on, applied to any session a job is given.
+# The matchers chain many NULL-safe predicates over aliased spec columns;
+# Catalyst's constraint propagation then enumerates alias combinations and
+# spends minutes optimizing a plan that executes in seconds.  Filters are
+# still pushed to the scans without it.
+PLAN_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 def build_session(master: str = "local[*]", app: str = "offerlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job assumes."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
+    conf.update(PLAN_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
@@ -30,6 +40,14 @@ def build_session(master: str = "local[*]", app: str = "offerlens",
     return spark
 
 
+def tune_session(spark: SparkSession) -> SparkSession:
+    """Apply ``PLAN_CONF`` to a session created elsewhere (idempotent)."""
+    for key, value in PLAN_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
