@@ -149,5 +149,5 @@ def extract_html_cards(pages: DataFrame) -> DataFrame:
     html_pages = pages.where((F.col("dialect") == "html") & (F.col("http_status") == 200)
                              & F.col("body").isNotNull())
     html_pages = html_pages.select("page_id", F.lower(F.trim("provider")).alias("provider"),
-                                   "dialect", "fetched_at", "body").repartition("page_id")
+                                   "dialect", "fetched_at", "body")
     return html_pages.mapInPandas(_cards_of_batches, CARD_SCHEMA)

@@ -19,8 +19,23 @@ PAGE_COLUMNS = ["page_id", "provider", "dialect", "region", "page_no", "fetched_
 
 
 def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Scan stored listing pages (one row per fetch)."""
-    return spark.read.parquet(path).select(*PAGE_COLUMNS)
+    """Scan stored listing pages (one row per fetch), spread over the cluster's cores."""
+    return spread_pages(spark.read.parquet(path).select(*PAGE_COLUMNS))
+
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Hash pages over the cores when the scan gives fewer splits than cores.
+
+    Parsing a page is the heaviest per-row work of the ingest, and a page body
+    is bounded (about a megabyte at most), so pages are the unit of
+    parallelism.  A large table already scans as many splits and is left
+    alone; a table stored as a few big row groups would otherwise be parsed by
+    a few tasks.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
 
 
 def clean_provider(c: Column) -> Column:
@@ -32,10 +47,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def _list_under_key(dialect: Column, doc: Column) -> Column:
+def _by_dialect(dialect: Column, pick) -> Column:
+    """One expression per JSON dialect, chosen by the page's dialect."""
     expr = None
     for name, key in ENVELOPE_KEYS.items():
-        branch = F.variant_get(doc, f"$.{key}", "variant")
+        branch = pick(f"$.{key}")
         expr = F.when(dialect == name, branch) if expr is None else expr.when(dialect == name, branch)
     return expr
 
@@ -45,24 +61,26 @@ def envelope_checks(pages: DataFrame) -> DataFrame:
 
     Reasons, checked in order: ``fetch_failed`` (status not 200 or no body),
     ``not_json``, ``missing_key`` (no list key for the dialect), ``not_a_list``.
+    The record list is read straight from the parsed page by its path, so
+    each record is a variant of its own and not a slice of the whole page.
     """
-    json_pages = pages.where(F.col("dialect").isin(*JSON_DIALECTS))
-    doc = F.try_parse_json(F.col("body"))
-    listed = _list_under_key(F.col("dialect"), F.col("doc"))
-    as_list = F.try_variant_get(F.col("listed"), "$", "array<variant>")
-    reason = (F.when((F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("body").isNull(),
-                     F.lit("fetch_failed"))
-              .when(F.col("doc").isNull(), F.lit("not_json"))
-              .when(F.col("listed").isNull(), F.lit("missing_key"))
+    fetched = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    parsed = pages.where(F.col("dialect").isin(*JSON_DIALECTS)).select(
+        "*", F.when(fetched, F.try_parse_json(F.col("body"))).alias("doc"))
+    dialect = F.col("dialect")
+    has_key = _by_dialect(dialect, lambda path: F.variant_get(F.col("doc"), path, "variant").isNotNull())
+    records = _by_dialect(dialect, lambda path: F.try_variant_get(F.col("doc"), path, "array<variant>"))
+    checked = parsed.select(*pages.columns, F.coalesce(fetched, F.lit(False)).alias("_fetched"),
+                            F.col("doc").isNotNull().alias("_json"), F.coalesce(has_key, F.lit(False)).alias("_key"),
+                            records.alias("records"))
+    reason = (F.when(~F.col("_fetched"), F.lit("fetch_failed"))
+              .when(~F.col("_json"), F.lit("not_json"))
+              .when(~F.col("_key"), F.lit("missing_key"))
               .when(F.col("records").isNull(), F.lit("not_a_list")))
-    return (json_pages
-            .withColumn("doc", F.when(F.col("body").isNotNull() & (F.col("http_status") == 200), doc))
-            .withColumn("listed", listed)
-            .withColumn("records", as_list)
-            .withColumn("reason", reason)
+    # ``records`` is non-NULL exactly when every check passes.
+    return (checked.withColumn("reason", reason)
             .withColumn("valid", F.col("reason").isNull())
-            .withColumn("records", F.when(F.col("valid"), F.col("records")))
-            .drop("doc", "listed"))
+            .drop("_fetched", "_json", "_key"))
 
 
 def validate_envelopes(pages: DataFrame) -> DataFrame:
@@ -77,13 +95,11 @@ def exploded_records(pages: DataFrame) -> DataFrame:
     """One row per record of each valid JSON page, the record kept as a VARIANT ``rec``."""
     # Invalid pages carry a NULL record list, which explodes to no rows; a filter
     # here would be pushed below the parse and repeat it for every condition.
+    # Records stay in the task that parsed their page: no shuffle is needed.
     checked = envelope_checks(pages)
-    records = checked.select(
+    return checked.select(
         "page_id", clean_provider(F.col("provider")).alias("provider"), "dialect", "fetched_at",
         F.posexplode("records").alias("pos", "rec"))
-    # Spread records by (page, position): a page with thousands of records no
-    # longer pins the per-record parsing to the one task that read it.
-    return records.repartition("page_id", "pos")
 
 
 def explode_json_feed(pages: DataFrame) -> DataFrame:
