@@ -37,6 +37,20 @@ def _prices(spark, data_dir):
     return tables.read_prices(tune_session(spark), data_dir)
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listing pages of a table folder."""
+    return _pages(spark, data_dir)
+
+
+def read_own_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared own catalog (active, non-lab products) of a table folder."""
+    return _own(spark, data_dir)
+
+
+def read_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analogs(spark, data_dir)
+
+
 def _own(spark, data_dir, cpu_rule="own", gpu_mode="reference"):
     return catalog.prepare_own_catalog(_t(spark, data_dir, "own_servers"), _t(spark, data_dir, "own_states"),
                                        cpu_rule, gpu_mode)
