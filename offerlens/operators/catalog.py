@@ -16,6 +16,21 @@ LAB_MARK = "S LAB."
 
 OWN_OUTPUT = ["uuid"] + schemas.OWN_COLUMNS
 
+# The on-sale catalog in SQL over the tables own_servers and own_states.
+ACTIVE_CATALOG_SQL = """
+SELECT s.uuid, st.state_id, s.multi_lang_name['en'] AS name_en, s.cpu_name, s.cpu_count, s.cpu_base_freq,
+       s.cores_per_cpu, s.gpu_name, s.gpu_count
+FROM own_servers s JOIN own_states st ON s.uuid = st.uuid
+WHERE st.state_id IN (1, 2, 4)
+"""
+
+# Products that are not lab configurations, in SQL over own_servers.
+NON_LAB_PRODUCTS_SQL = """
+SELECT uuid, multi_lang_name['en'] AS name_en
+FROM own_servers
+WHERE multi_lang_name['en'] IS NULL OR NOT contains(multi_lang_name['en'], 'S LAB.')
+"""
+
 
 def english_name(col="multi_lang_name"):
     return F.try_element_at(F.col(col), F.lit("en"))

@@ -15,6 +15,54 @@ from pyspark.sql import functions as F
 from offerlens import schemas
 
 LOOKBACK_DAYS = 30
+
+# SQL statements of the history jobs over the tables offer_configs and
+# offer_prices, with the look-back ending on 2024-12-15.
+RECENT_OFFERS_SQL = """
+SELECT c.id_config, c.provider, c.cpu_model_1, c.cpu_model_2, c.cpu_gen, c.cpu_count, c.gpu, c.gpu_count,
+       c.cores, c.frequency, c.ram, c.ram_type, c.hdd_size, c.ssd_size, c.nvme_size, c.datacenter, p.price, p.date
+FROM offer_prices p JOIN offer_configs c ON p.id_config = c.id_config
+WHERE p.date BETWEEN DATE '2024-12-15' - INTERVAL 30 DAY AND DATE '2024-12-15'
+"""
+
+CURRENT_OFFERS_SQL = """
+WITH ranked AS (
+  SELECT id_config, price, date,
+         row_number() OVER (PARTITION BY id_config ORDER BY date DESC, price ASC NULLS LAST) AS rn
+  FROM offer_prices
+  WHERE date BETWEEN DATE '2024-12-15' - INTERVAL 30 DAY AND DATE '2024-12-15')
+SELECT c.id_config, c.cpu_model_1, cpu_model_2, cpu_gen, cpu_count, gpu, gpu_count, cores, frequency, ram, ram_type, hdd_size, ssd_size, nvme_size, datacenter, provider, r.price, r.date
+FROM offer_configs c JOIN ranked r ON c.id_config = r.id_config
+WHERE r.rn = 1
+"""
+
+LATEST_OFFER_SQL = """
+WITH ranked AS (
+  SELECT id_config, date, price,
+         row_number() OVER (PARTITION BY id_config ORDER BY date DESC, price ASC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY id_config) AS n_obs
+  FROM offer_prices)
+SELECT id_config, date, price, n_obs FROM ranked WHERE rn = 1
+"""
+
+DISTINCT_PRICE_ROWS_SQL = """
+SELECT id_config, price, date, count(*) AS copies FROM offer_prices GROUP BY id_config, price, date
+"""
+
+ORPHAN_PRICES_SQL = """
+SELECT id_config, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date
+FROM offer_prices
+WHERE id_config NOT IN (SELECT id_config FROM offer_configs)
+GROUP BY id_config
+"""
+
+DUPLICATE_CONFIG_KEYS_SQL = """
+WITH keyed AS (
+  SELECT id_config, min(id_config) OVER k AS keep_id, count(*) OVER k AS n_ids
+  FROM offer_configs
+  WINDOW k AS (PARTITION BY cpu_model_1, cpu_model_2, cpu_gen, cpu_count, gpu, gpu_count, cores, frequency, ram, ram_type, hdd_size, ssd_size, nvme_size, datacenter, provider))
+SELECT id_config, keep_id, n_ids FROM keyed WHERE n_ids > 1
+"""
 CONFIG_OUTPUT = ["id_config", "provider"] + [c for c in schemas.KEY_COLUMNS if c != "provider"]
 
 

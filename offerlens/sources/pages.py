@@ -14,6 +14,35 @@ from pyspark.sql import functions as F
 ENVELOPE_KEYS = {"flat": "body", "base": "response", "sale": "response"}
 JSON_DIALECTS = list(ENVELOPE_KEYS)
 
+# The latest successful page of every page slot, in SQL over feed_pages.
+LATEST_LISTING_PAGES_SQL = """
+WITH ok AS (
+  SELECT lower(trim(provider)) AS provider, dialect, region, page_no, page_id, fetched_at
+  FROM feed_pages WHERE http_status = 200 AND body IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY provider, dialect, region, page_no
+                               ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM ok)
+SELECT provider, dialect, region, page_no, page_id, fetched_at FROM ranked WHERE rn = 1
+"""
+
+# Envelope check of every JSON page, in SQL over feed_pages.
+PAGE_ENVELOPES_SQL = """
+WITH p AS (
+  SELECT page_id, lower(trim(provider)) AS provider, dialect, http_status, body,
+         CASE dialect WHEN 'flat' THEN '$.body' ELSE '$.response' END AS list_path
+  FROM feed_pages WHERE dialect IN ('flat', 'base', 'sale')),
+checked AS (
+  SELECT *, CASE WHEN http_status IS DISTINCT FROM 200 OR body IS NULL THEN 'fetch_failed'
+                 WHEN NOT json_valid(body) THEN 'not_json'
+                 WHEN json_type(body, list_path) IS NULL THEN 'missing_key'
+                 WHEN json_type(body, list_path) <> 'ARRAY' THEN 'not_a_list' END AS reason
+  FROM p)
+SELECT page_id, provider, dialect, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN CAST(json_array_length(body, list_path) AS INTEGER) END AS n_records
+FROM checked
+"""
+
 PAGE_COLUMNS = ["page_id", "provider", "dialect", "region", "page_no", "fetched_at",
                 "received_at", "http_status", "body"]
 
