@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens import schemas
+from offerlens.functions.keys import config_id
 
 LOOKBACK_DAYS = 30
 
@@ -133,8 +134,15 @@ def orphan_prices(prices: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def duplicate_config_keys(configs: DataFrame) -> DataFrame:
-    """Stored ids whose natural key is stored under more than one id, with the id to keep."""
-    w = Window.partitionBy(*schemas.KEY_COLUMNS)
-    with_counts = configs.select(
-        "id_config", F.min("id_config").over(w).alias("keep_id"), F.count(F.lit(1)).over(w).alias("n_ids"))
-    return with_counts.where(F.col("n_ids") > 1)
+    """Stored ids whose natural key is stored under more than one id, with the id to keep.
+
+    Keys are compared through their hash (NULLs equal, frequency exact); the
+    per-key aggregate is partial on the map side, so a key stored under very
+    many ids is reduced before the shuffle, and only keys with two or more ids
+    are joined back to their ids.
+    """
+    keyed = configs.select("id_config", config_id().alias("key_id"))
+    shared = (keyed.groupBy("key_id")
+              .agg(F.min("id_config").alias("keep_id"), F.count(F.lit(1)).alias("n_ids"))
+              .where(F.col("n_ids") > 1))
+    return keyed.join(shared, "key_id").select("id_config", "keep_id", "n_ids")

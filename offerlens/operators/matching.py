@@ -68,11 +68,13 @@ def offer_specs(rows: DataFrame, cols: list[str] = SPEC) -> DataFrame:
 def with_each_provider(df: DataFrame, providers: DataFrame) -> DataFrame:
     """Pair every row with every competitor.
 
-    The competitor list is the distinct ``provider`` values, a handful of
-    names that does not grow with the data; it is the only input this library
-    pairs by product rather than by key, and Spark broadcasts it.
+    The competitor set is a dimension of a handful of names (the distinct
+    ``provider`` values), computed once as a scalar subquery with partial
+    aggregation and exploded per row, so the plan has no cartesian join and
+    nothing of the data's size moves.
     """
-    return df.crossJoin(F.broadcast(providers.select("provider").distinct()))
+    names = providers.select(F.array_sort(F.collect_set("provider"))).scalar()
+    return df.select("*", F.explode(names).alias("provider"))
 
 
 def resolve_ram_type(own: DataFrame, offers: DataFrame) -> DataFrame:

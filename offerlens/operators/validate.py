@@ -40,7 +40,8 @@ CONTRACTS: dict[str, dict] = {
 }
 
 def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+    """An object casts to an empty struct without copying any of its fields."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def is_list(value: Column) -> Column:
