@@ -70,10 +70,10 @@ def _json_common() -> list[Column]:
         _get("hardware.cpu.number_cores", "int").alias("cores"),
         _get("hardware.ram.volume", "int").alias("ram"),
         _get("common.location").alias("datacenter"),
-        F.get(_get("hardware.cpu.items", "array<variant>"), 0).alias("_cpu_item"),
-        F.coalesce(F.size(_get("hardware.cpu.items", "array<variant>")), F.lit(0)).alias("_n_cpu"),
-        F.get(_get("common.conditions.items", "array<variant>"), 0).alias("_cond"),
-        F.coalesce(F.size(_get("common.conditions.items", "array<variant>")), F.lit(0)).alias("_n_cond"),
+        # The first element is read by path: casting the whole list to an array
+        # would copy every element of it.  A JSON null element still counts.
+        _get("hardware.cpu.items[0]", "variant").alias("_cpu_item"),
+        _get("common.conditions.items[0]", "variant").alias("_cond"),
     ]
 
 
@@ -87,8 +87,8 @@ def _json_common_stage(df: DataFrame) -> DataFrame:
         "price": F.try_variant_get(F.col("_current"), "$", "double"),
     })
     return df.withColumns({
-        "cf_ok": (F.col("_n_cpu") >= 1) & (F.col("_ghz").isNull() | F.col("frequency").isNotNull()),
-        "price_ok": (F.col("_n_cond") >= 1) & F.col("_current").isNotNull(),
+        "cf_ok": F.col("_cpu_item").isNotNull() & (F.col("_ghz").isNull() | F.col("frequency").isNotNull()),
+        "price_ok": F.col("_cond").isNotNull() & F.col("_current").isNotNull(),
         "ram_ok": F.col("ram").isNotNull(),
     })
 
