@@ -1,4 +1,7 @@
-"""Price look-back, latest price per config, the own catalog and the incremental load."""
+"""Price look-back, latest price per config, the own catalog and the incremental load.
+
+All listings, products and prices here are made up for the tests.
+"""
 
 from __future__ import annotations
 

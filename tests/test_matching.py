@@ -1,4 +1,7 @@
-"""Staged CPU matching and GPU matching on small hand-built catalogs."""
+"""Staged CPU matching and GPU matching on small hand-built catalogs.
+
+All listings, products and prices here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Listing records of every dialect normalized into the common offer schema."""
+"""Listing records of every dialect normalized into the common offer schema.
+
+All listings, products and prices here are made up for the tests.
+"""
 
 from __future__ import annotations
 
