@@ -1,0 +1,82 @@
+"""A further competitor dialect: structured JSON server specs.
+
+Pages hold ``{"servers": [...]}``; each server states its hardware as typed
+fields rather than text, so the reader is a schema-on-read parse plus a
+projection onto the offer columns, with no text grammar:
+
+    {"cpu": {"family", "line", "model", "sockets", "cores", "ghz"},
+     "memory": {"gb", "type"}, "disks": [{"medium", "gb", "count"}],
+     "gpu": {"model", "count"}, "price": {"amount", "period"}, "location"}
+
+Disks of one medium are summed; a missing GPU means none; only monthly
+prices are read (other periods give a NULL price).  Records missing a
+required field (CPU family, model, sockets or cores, memory size) are refused.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlens import schemas
+from offerlens.functions.keys import config_id
+from offerlens.sources.pages import clean_provider, utc_day
+
+DIALECT = "spec"
+ENVELOPE_KEY = "servers"
+RECORD_SCHEMA = (
+    "struct<cpu:struct<family:string,line:string,model:string,sockets:int,cores:int,ghz:double>,"
+    "memory:struct<gb:int,type:string>,disks:array<struct<medium:string,gb:int,count:int>>,"
+    "gpu:struct<model:string,count:int>,price:struct<amount:double,period:string>,location:string>")
+MEDIA = {"hdd_size": "hdd", "ssd_size": "ssd", "nvme_size": "nvme"}
+REQUIRED = ["cpu.family", "cpu.model", "cpu.sockets", "cpu.cores", "memory.gb"]
+
+
+def spec_records(pages: DataFrame) -> DataFrame:
+    """One row per server of every successfully fetched spec page, parsed by schema."""
+    ok = pages.where((F.col("dialect") == DIALECT) & (F.col("http_status") == 200) & F.col("body").isNotNull())
+    parsed = ok.select("page_id", clean_provider(F.col("provider")).alias("provider"), "fetched_at",
+                       F.from_json("body", f"struct<{ENVELOPE_KEY}:array<{RECORD_SCHEMA}>>").alias("doc"))
+    return parsed.select("page_id", "provider", "fetched_at",
+                         F.posexplode(f"doc.{ENVELOPE_KEY}").alias("pos", "rec"))
+
+
+def _blank_to_null(c):
+    return F.nullif(F.trim(c), F.lit(""))
+
+
+def _medium_total(medium: str):
+    disks = F.filter(F.coalesce(F.col("rec.disks"), F.array()), lambda d: F.lower(d["medium"]) == medium)
+    return F.aggregate(disks, F.lit(0).cast("bigint"),
+                       lambda acc, d: acc + d["gb"].cast("bigint") * F.coalesce(d["count"], F.lit(1)).cast("bigint"))
+
+
+def normalize_spec_feed(pages: DataFrame) -> DataFrame:
+    """Every complete spec record as one offer row, keyed by page and position."""
+    recs = spec_records(pages)
+    complete = F.lit(True)
+    for path in REQUIRED:
+        complete = complete & F.col(f"rec.{path}").isNotNull()
+    recs = recs.where(complete)
+    gpu = F.upper(_blank_to_null(F.col("rec.gpu.model")))
+    typed = {
+        "cpu_model_1": F.upper(F.col("rec.cpu.family")),
+        "cpu_model_2": F.upper(_blank_to_null(F.col("rec.cpu.line"))),
+        "cpu_gen": F.upper(F.col("rec.cpu.model")),
+        "cpu_count": F.col("rec.cpu.sockets"),
+        "gpu": gpu,
+        "gpu_count": F.when(gpu.isNotNull(), F.coalesce(F.col("rec.gpu.count"), F.lit(1))).otherwise(F.lit(0)),
+        "cores": F.col("rec.cpu.cores"),
+        "frequency": F.col("rec.cpu.ghz"),
+        "ram": F.col("rec.memory.gb"),
+        "ram_type": F.upper(_blank_to_null(F.col("rec.memory.type"))),
+        **{col: _medium_total(medium) for col, medium in MEDIA.items()},
+        "datacenter": _blank_to_null(F.col("rec.location")),
+        "provider": F.col("provider"),
+        "price": F.when(F.coalesce(F.lower(F.col("rec.price.period")), F.lit("month")) == "month",
+                        F.col("rec.price.amount")),
+        "date": utc_day(F.col("fetched_at")),
+    }
+    staged = recs.select("page_id", F.col("pos").cast("int").alias("pos"),
+                         *[v.cast(schemas.TYPES[k]).alias(k) for k, v in typed.items()])
+    return staged.select("page_id", "pos", config_id().alias("id_config"), *schemas.KEY_COLUMNS, "price", "date")

@@ -1,0 +1,38 @@
+"""The structured spec dialect of a further competitor.
+
+All servers and prices here are made up for the tests.
+"""
+
+from __future__ import annotations
+
+from conftest import page_rows
+from offerlens.operators import spec_feed
+
+
+def server(**over):
+    rec = {"cpu": {"family": "Xeon", "line": "Gold", "model": "6240", "sockets": 2, "cores": 36, "ghz": 2.6},
+           "memory": {"gb": 128, "type": "ddr4"},
+           "disks": [{"medium": "SSD", "gb": 960, "count": 2}, {"medium": "ssd", "gb": 240, "count": None},
+                     {"medium": "hdd", "gb": 4000, "count": 1}],
+           "gpu": {"model": "rtx a4000", "count": 2}, "price": {"amount": 24500, "period": "month"},
+           "location": "ams-1"}
+    rec.update(over)
+    return rec
+
+
+def test_spec_records(spark):
+    no_model = server()
+    del no_model["cpu"]["model"]
+    body = {"servers": [server(), server(gpu=None, price={"amount": 900, "period": "day"}, location=" "),
+                        no_model, server(gpu={"model": "", "count": 3}, disks=None)]}
+    pages = page_rows(spark, [(9, " Dorena", "spec", body), (10, "dorena", "spec", "{broken")])
+    rows = [r.asDict() for r in spec_feed.normalize_spec_feed(pages).orderBy("pos").collect()]
+    got = [(r["pos"], r["cpu_model_1"], r["cpu_model_2"], r["cpu_gen"], r["cpu_count"], r["ram"], r["ram_type"],
+            (r["hdd_size"], r["ssd_size"], r["nvme_size"]), r["gpu"], r["gpu_count"], r["price"], r["datacenter"],
+            r["provider"]) for r in rows]
+    assert got == [
+        (0, "XEON", "GOLD", "6240", 2, 128, "DDR4", (4000, 2160, 0), "RTX A4000", 2, 24500.0, "ams-1", "dorena"),
+        (1, "XEON", "GOLD", "6240", 2, 128, "DDR4", (4000, 2160, 0), None, 0, None, None, "dorena"),
+        (3, "XEON", "GOLD", "6240", 2, 128, "DDR4", (0, 0, 0), None, 0, 24500.0, "ams-1", "dorena"),
+    ]
+    assert len({r["id_config"] for r in rows}) == 3
