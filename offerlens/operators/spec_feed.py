@@ -9,8 +9,9 @@ projection onto the offer columns, with no text grammar:
      "gpu": {"model", "count"}, "price": {"amount", "period"}, "location"}
 
 Disks of one medium are summed; a missing GPU means none; only monthly
-prices are read (other periods give a NULL price).  Records missing a
-required field (CPU family, model, sockets or cores, memory size) are refused.
+prices are read (other periods give a NULL price); a missing model number is
+unknown (NULL), as unreadable text is in the other dialects.  Records missing a
+required field (CPU family, sockets or cores, memory size) are refused.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ RECORD_SCHEMA = (
     "memory:struct<gb:int,type:string>,disks:array<struct<medium:string,gb:int,count:int>>,"
     "gpu:struct<model:string,count:int>,price:struct<amount:double,period:string>,location:string>")
 MEDIA = {"hdd_size": "hdd", "ssd_size": "ssd", "nvme_size": "nvme"}
-REQUIRED = ["cpu.family", "cpu.model", "cpu.sockets", "cpu.cores", "memory.gb"]
+REQUIRED = ["cpu.family", "cpu.sockets", "cpu.cores", "memory.gb"]
 
 
 def spec_records(pages: DataFrame) -> DataFrame:

@@ -21,10 +21,12 @@ def server(**over):
 
 
 def test_spec_records(spark):
-    no_model = server()
+    no_cores = server()
+    del no_cores["cpu"]["cores"]
+    no_model = server(gpu=None)
     del no_model["cpu"]["model"]
     body = {"servers": [server(), server(gpu=None, price={"amount": 900, "period": "day"}, location=" "),
-                        no_model, server(gpu={"model": "", "count": 3}, disks=None)]}
+                        no_cores, server(gpu={"model": "", "count": 3}, disks=None), no_model]}
     pages = page_rows(spark, [(9, " Dorena", "spec", body), (10, "dorena", "spec", "{broken")])
     rows = [r.asDict() for r in spec_feed.normalize_spec_feed(pages).orderBy("pos").collect()]
     got = [(r["pos"], r["cpu_model_1"], r["cpu_model_2"], r["cpu_gen"], r["cpu_count"], r["ram"], r["ram_type"],
@@ -34,5 +36,6 @@ def test_spec_records(spark):
         (0, "XEON", "GOLD", "6240", 2, 128, "DDR4", (4000, 2160, 0), "RTX A4000", 2, 24500.0, "ams-1", "dorena"),
         (1, "XEON", "GOLD", "6240", 2, 128, "DDR4", (4000, 2160, 0), None, 0, None, None, "dorena"),
         (3, "XEON", "GOLD", "6240", 2, 128, "DDR4", (0, 0, 0), None, 0, 24500.0, "ams-1", "dorena"),
+        (4, "XEON", "GOLD", None, 2, 128, "DDR4", (4000, 2160, 0), None, 0, 24500.0, "ams-1", "dorena"),
     ]
-    assert len({r["id_config"] for r in rows}) == 3
+    assert len({r["id_config"] for r in rows}) == 4
