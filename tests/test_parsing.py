@@ -179,3 +179,18 @@ def test_equal_keys_share_an_id(spark, mode):
     rows = offers_of(spark, [(1, "alturo", "flat", {"body": [rec, other]}), (2, "ALTURO", "flat", {"body": [rec]})],
                      mode)
     assert len({r["id_config"] for r in rows}) == 1
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("Intel Xeon E5-2630 v3", ("XEON", "E5", "2630V3", 1)),
+    ("2xEPYC 7551", ("EPYC", None, "7551", 2)),
+    ("2 x Xeon Gold 6348", ("XEON", "GOLD", "6348", 2)),
+    ("RYZEN 5-3600", ("RYZEN", "5", "3600", 1)),
+    ("Xeon E-2288G", ("XEON", "E", "2288G", 1)),
+    ("Core i9-9900k", ("CORE", "I9", "9900K", 1)),
+    ("Xeon W2255", ("XEON", "W", "2255", 1)),
+])
+def test_cpu_names(spark, text, expected):
+    rec = flat(text, 8, "x, 3.0", 8000, "DDR4", "1 x 1 ТБ HDD", 1000)
+    row = offers_of(spark, [(1, "alturo", "flat", {"body": [rec]})])[0]
+    assert (row["cpu_model_1"], row["cpu_model_2"], row["cpu_gen"], row["cpu_count"]) == expected
