@@ -194,3 +194,11 @@ def test_cpu_names(spark, text, expected):
     rec = flat(text, 8, "x, 3.0", 8000, "DDR4", "1 x 1 ТБ HDD", 1000)
     row = offers_of(spark, [(1, "alturo", "flat", {"body": [rec]})])[0]
     assert (row["cpu_model_1"], row["cpu_model_2"], row["cpu_gen"], row["cpu_count"]) == expected
+
+
+def test_gpu_names_by_mode(spark):
+    rec = flat("Intel Xeon E3-1236", 4, "x, 2.6", 8000, "DDR4", "1 x 1 ТБ SSD + 2 x GeForce RTX 3080 Ti", 1000)
+    pages = [(1, "alturo", "flat", {"body": [rec]})]
+    ref, cor = offers_of(spark, pages)[0], offers_of(spark, pages, "corrected")[0]
+    assert (ref["gpu"], ref["gpu_count"]) == ("RTX 3080 TI", 2)
+    assert (cor["gpu"], cor["gpu_count"]) == ("RTX 3080", 2)
