@@ -101,3 +101,13 @@ def test_load_twice_adds_nothing(spark, scratch_dir):
     assert second == {schemas.CONFIGS: 0, schemas.PRICES: 0}
     ids = {r.id_config for r in tables.read_configs(spark, scratch_dir).collect()}
     assert len(ids) == 2 and "stored" in ids
+
+
+def test_own_two_token_names_and_gpu_by_mode(spark):
+    price = {"RUB": {"month": 1.0}}
+    servers = own_servers(spark, [("w", {"en": "W"}, "Intel Xeon W2255", 1, 3.7, 10, "GPU A2", 1,
+                                   [(32, 2, "DDR4")], [(960.0, 2, "SSD")], price)])
+    ref = catalog.normalize_own_catalog(servers).collect()[0]
+    cor = catalog.normalize_own_catalog(servers, cpu_rule="offer", gpu_mode="corrected").collect()[0]
+    assert (ref.cpu_model_1, ref.cpu_model_2, ref.cpu_gen, ref.gpu) == ("XEON", None, "W2255", "GPU A2")
+    assert (cor.cpu_model_1, cor.cpu_model_2, cor.cpu_gen, cor.gpu) == ("XEON", "W", "2255", "A2")
