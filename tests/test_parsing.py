@@ -202,3 +202,23 @@ def test_gpu_names_by_mode(spark):
     ref, cor = offers_of(spark, pages)[0], offers_of(spark, pages, "corrected")[0]
     assert (ref["gpu"], ref["gpu_count"]) == ("RTX 3080 TI", 2)
     assert (cor["gpu"], cor["gpu_count"]) == ("RTX 3080", 2)
+
+
+def test_latest_page_per_slot(spark):
+    import datetime as dt
+
+    from offerlens.sources.pages import latest_listing_pages
+    t0 = dt.datetime(2024, 5, 1)
+    rows = [  # page_id, provider, region, page_no, fetched, received, status, body
+        (1, "brevik", "msk-1", 1, t0, t0, 200, "{}"),
+        (2, "BREVIK ", "msk-1", 1, t0 + dt.timedelta(days=1), t0 + dt.timedelta(days=9), 200, "{}"),
+        (3, "brevik", "msk-1", 1, t0 + dt.timedelta(days=2), t0 + dt.timedelta(days=2), 500, None),
+        (4, "brevik", None, 1, t0, t0, 200, "{}"),
+        (5, "brevik", None, 1, t0, t0, 200, "{}"),
+    ]
+    pages = spark.createDataFrame(
+        [(p, prov, "base", reg, no, f, r, s, b) for p, prov, reg, no, f, r, s, b in rows],
+        "page_id bigint, provider string, dialect string, region string, page_no int, fetched_at timestamp, "
+        "received_at timestamp, http_status int, body string")
+    got = sorted((r.region or "", r.page_id) for r in latest_listing_pages(pages).collect())
+    assert got == [("", 5), ("msk-1", 2)]
