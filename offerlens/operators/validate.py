@@ -60,7 +60,7 @@ def _shape_ok(value: Column, kind) -> Column:
     return scalar & F.try_variant_get(value, "$", "bigint").isNotNull()
 
 
-def _checks(rec: Column, contract: dict, prefix: str) -> list[Column]:
+def _field_checks(rec: Column, contract: dict, prefix: str) -> list[Column]:
     out = []
     for raw_name, kind in contract.items():
         optional = raw_name.endswith("?")
@@ -71,7 +71,7 @@ def _checks(rec: Column, contract: dict, prefix: str) -> list[Column]:
         bad = F.when(absent, F.lit(not optional)).otherwise(~_shape_ok(value, kind))
         out.append(F.when(bad, F.lit(path)))
         if isinstance(kind, dict):
-            inner = _checks(rec, kind, path)
+            inner = _field_checks(rec, kind, path)
             # Children are only reported when their parent is a usable object.
             usable = ~absent & _shape_ok(value, kind)
             out.extend(F.when(usable, c) for c in inner)
@@ -80,7 +80,7 @@ def _checks(rec: Column, contract: dict, prefix: str) -> list[Column]:
 
 def record_errors(rec: Column, dialect: str) -> Column:
     """Sorted dotted paths of the fields that break the dialect's contract."""
-    return F.array_sort(F.array_compact(F.array(*_checks(rec, CONTRACTS[dialect], ""))))
+    return F.array_sort(F.array_compact(F.array(*_field_checks(rec, CONTRACTS[dialect], ""))))
 
 
 def dialect_errors(rec: Column, dialect: Column) -> Column:
