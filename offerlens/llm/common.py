@@ -47,16 +47,22 @@ def with_column(batch: pa.RecordBatch, drop: str, name: str, values: pa.Array) -
     return pa.RecordBatch.from_arrays([*(batch.column(field) for field in kept), values], names=[*kept, name])
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Cut the lineage through the session's checkpoint folder, so that lost executors cost no recomputation."""
-    context = df.sparkSession.sparkContext
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share; set here only on a single machine that has none."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Cut the lineage through the checkpoint folder, so that lost executors cost no recomputation."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 

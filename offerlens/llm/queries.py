@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import bpe, mixture, repeats, simhash, syncmers, token_counts, topk
+from offerlens.llm import bpe, language, mixture, repeats, secret_spans, simhash, syncmers, token_counts, topk, toxicity
+from offerlens.llm.common import held_out
 from offerlens.sources.tables import read_table
 
 CRAWL = "src0"
@@ -67,3 +68,31 @@ def unrepeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier passage of 20 words, and a digest of the rest."""
     kept = repeats.without_repeats(read_table(spark, sf_dir, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets."""
+    documents = read_table(spark, sf_dir, "documents")
+    found = secret_spans.find_secrets(documents.select("doc_id", "text"), secret_spans.learn(documents))
+    by_pattern = F.filter("secrets", lambda span: span.kind != "tagged")
+    kinds = F.transform("secrets", lambda span: span.kind)
+    counts = [(F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in secret_spans.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(secret_spans.joined(by_pattern), 256).alias("base_sha256"),
+                        secret_spans.joined(F.col("secrets")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned without the fifth of them that is held out for testing."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = language.learn(documents, ~held_out(F.col("doc_id")))
+    found = language.identify(documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned without the fifth of them that is held out for testing."""
+    documents, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    weights = toxicity.learn(documents, labels, ~held_out(F.col("doc_id")))
+    scored = toxicity.score(documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), weights)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
