@@ -42,8 +42,8 @@ def new_weights(seed: int = 0) -> Weights:
     for way in "fb":
         shapes |= {f"in_{way}": (WIDTH, 3 * STATES), f"gate_{way}": (STATES, 2 * STATES),
                    f"new_{way}": (STATES, STATES), f"base_{way}": (3 * STATES,)}
-    return {name: (random.normal(0, 0.3, shape) if len(shape) > 1 or name == "out" else np.zeros(shape)).astype(np.float32)
-            for name, shape in shapes.items()}
+    spread = {"word": 0.01, "gram": 0.01, "gaze": 0.0, "bias": 0.0, "base_f": 0.0, "base_b": 0.0}
+    return {name: (spread.get(name, 0.3) * random.normal(size=shape)).astype(np.float32) for name, shape in shapes.items()}
 
 
 class Words:
