@@ -105,7 +105,7 @@ def flat_fields(recs: DataFrame, mode: str = "reference") -> DataFrame:
     df = disks.spaced_text(df, "_disks", mode)
     df = hardware.flat_gpu(df, "gpu_text", mode)
     df = df.withColumn("_vparts", F.split(F.col("_vendor"), ",", -1))
-    freq = num_or_null(replace(F.lower(token(F.split(token(F.col("_vparts"), 1), "-", -1), 0)), " ггц", ""))
+    freq = num_or_null(strip(replace(F.lower(token(F.split(token(F.col("_vparts"), 1), "-", -1), 0)), "ггц", "")))
     df = df.withColumns({
         "frequency": freq,
         "ram": F.floor(F.col("_memory") / F.lit(1000)).cast("int"),

@@ -7,6 +7,7 @@ the compare job prunes whole partitions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens import schemas
@@ -25,14 +26,27 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to a stored table (one job, committed atomically by Spark)."""
+    """Append rows to a stored table (one job, committed atomically by Spark).
+
+    A table keeps the layout it has: partition folders beside plain files would hide
+    the plain ones from every later read.
+    """
     writer = df.write.mode("append")
     parts = PARTITIONS.get(name)
-    if parts:
+    if parts and is_partitioned(df.sparkSession, root, name, parts[0]):
         writer = writer.partitionBy(*parts)
     writer.parquet(table_path(root, name))
 
 
+def is_partitioned(spark: SparkSession, root: str, name: str, part: str) -> bool:
+    """Whether a stored table lies in folders by ``part``; true for a table without any row yet."""
+    try:
+        first = spark.read.parquet(table_path(root, name)).select("_metadata.file_path").first()
+    except AnalysisException:
+        return True
+    return first is None or f"/{part}=" in first.file_path
+
+
 def copy_table(spark: SparkSession, src_root: str, dst_root: str, name: str) -> None:
     """Write a stored table into another store, in this library's layout."""
     df = read_table(spark, src_root, name)

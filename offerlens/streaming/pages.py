@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from offerlens import schemas
 from offerlens.plans import ingest, load
@@ -74,12 +73,10 @@ def read_latest_pages(spark: SparkSession, output: str) -> DataFrame:
 
 # --- continuous ingest ---------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was committed; a stopped one leaves files without the success mark."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
 def ingest_batch(pages: DataFrame, batch_id: int, store: str, log: str, mode: str = "reference") -> None:
@@ -95,7 +92,7 @@ def ingest_batch(pages: DataFrame, batch_id: int, store: str, log: str, mode: st
     """
     spark = pages.sparkSession
     where = f"{log}/batch_id={batch_id}"
-    if not _exists(spark, f"{where}/prices"):
+    if not _complete(spark, f"{where}/prices"):
         offers = ingest.ingest_offers(pages, mode)
         facts = load.price_facts(offers, tables.read_configs(spark, store)).checkpoint(eager=True)
         fresh = facts.where("is_new").dropDuplicates(["id_config"]).select(*schemas.CONFIG_COLUMNS)
@@ -114,7 +111,8 @@ def apply_log(spark: SparkSession, where: str, store: str) -> None:
     if not missing.isEmpty():
         tables.append_table(missing.select(*schemas.CONFIG_COLUMNS), store, schemas.CONFIGS)
     prices = spark.read.parquet(f"{where}/prices")
-    stored = tables.read_prices(spark, store)
+    days = prices.select("date").distinct()
+    stored = tables.read_prices(spark, store).join(days, "date", "left_semi")
     cond = ((prices["id_config"] == stored["id_config"]) & prices["price"].eqNullSafe(stored["price"])
             & (prices["date"] == stored["date"]))
     fresh = prices.join(stored, cond, "left_anti").checkpoint(eager=True)

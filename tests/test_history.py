@@ -12,6 +12,7 @@ from offerlens import schemas
 from offerlens.operators import catalog, history
 from offerlens.plans import ingest, load
 from offerlens.sources import tables
+from offerlens.streaming import pages as stream_pages
 
 D = dt.date(2024, 12, 15)
 
@@ -101,6 +102,16 @@ def test_load_twice_adds_nothing(spark, scratch_dir):
     assert second == {schemas.CONFIGS: 0, schemas.PRICES: 0}
     ids = {r.id_config for r in tables.read_configs(spark, scratch_dir).collect()}
     assert len(ids) == 2 and "stored" in ids
+    prices = {(r.id_config == "stored", r.price) for r in tables.read_prices(spark, scratch_dir).collect()}
+    assert prices == {(True, 1.0), (False, 1000.0), (False, 900.0)}
+
+
+def test_interrupted_write_is_not_complete(spark, scratch_dir):
+    spark.range(3).write.parquet(f"{scratch_dir}/done")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch_dir}/stopped")
+    assert stream_pages._complete(spark, f"{scratch_dir}/done")
+    assert not stream_pages._complete(spark, f"{scratch_dir}/stopped")
+    assert not stream_pages._complete(spark, f"{scratch_dir}/never")
 
 
 def test_own_two_token_names_and_gpu_by_mode(spark):

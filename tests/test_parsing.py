@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import page_rows
+from offerlens.functions import disks
 from offerlens.operators import feeds
 from offerlens.plans import ingest
 from offerlens.sources.pages import validate_envelopes
@@ -69,6 +70,16 @@ def test_repeated_disk_groups_by_mode(spark):
     assert offers_of(spark, pages, "corrected")[0]["ssd_size"] == 1200
 
 
+def test_disk_groups_outside_the_grammar(spark):
+    texts = ["2 x 1 ТБ SSD + 1 x RTX 3060", "2 x 1 SSD", "2 x 1 МБ SSD", "2 x 1 ТБ SSDX", "1 x 1.5 ТБ HDD"]
+    df = disks.spaced_text(spark.createDataFrame([(text,) for text in texts], "t string"), "t")
+    assert [(r.ssd_size, r.disk_ok) for r in df.collect()] == [(2000, True)] + [(None, False)] * 4
+    texts = ["2x960gb sata ssd + 4tb sas", "960 ssd", "960mb ssd", "4tb tape", None]
+    df = disks.compact_text(spark.createDataFrame([(text,) for text in texts], "t string"), "t")
+    assert [(r.hdd_size, r.ssd_size, r.disk_ok) for r in df.collect()] == [
+        (4000.0, 1920.0, True), (None, None, False), (None, None, False), (0.0, 0.0, True), (None, None, False)]
+
+
 def test_base_records(spark):
     body = {"response": [
         nested("Xeon E5-2640v4", 10, "2.4", 16, {"description": "240Gb SSD"}, 35000),
