@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.common import FACTOR, chunks, durable, mixed, parts_of
+from offerlens.llm.common import FACTOR, chunks, mixed, parts_of, texts
 
 S, INNER = 8, 16
 K = S + INNER - 1
@@ -100,53 +100,58 @@ def _compared(doc_id: int | None, text: str, own: Anchors, following: str, next_
             likeness(own, changed), likeness(own, next_own))
 
 
+def _results(found: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
+    columns = zip(*found, strict=True) if found else [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                      names=[part.split()[0] for part in RESULT.split(", ")])
+
+
+def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int | None, str]]:
+    return zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True)
+
+
 def compare_neighbours(documents: DataFrame) -> DataFrame:
     """Fingerprint every text, its edited text and compare it with both that and the next document's.
 
     The next document follows in ascending ``doc_id`` (rows without one come
     first, equal ids in the order of their texts), and the first one follows the
-    last.  Texts are dealt out by ranges of ids once; only the two at the edges of
-    each range meet their neighbours afterwards.
+    last.  Texts are shuffled once, by ranges of ids.  The last text of a range
+    meets the first one of the next in a table of two rows per range.
     """
-    schema = "part int, role string, text string, " + RESULT
-    names = [part.split()[0] for part in schema.split(", ")]
-
-    def rows(found: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*found, strict=True)
-        types = [pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), None
-        blank = (None,) * 6
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
         for batch in chunks(batches):
             found = []
-            for doc_id, text in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "text")), strict=True):
-                here = (doc_id, text or "", fingerprint(text or ""))
+            for doc_id, text in _documents(batch):
+                here = (doc_id, text, fingerprint(text))
                 if before:
-                    found.append((part, "whole", None, *_compared(*before, *here[1:])))
-                else:
-                    found.append((part, "first", here[1], doc_id, *blank))
+                    found.append(_compared(*before, *here[1:]))
                 before = here
-            if found:
-                yield rows(found)
-        if before:
-            yield rows([(part, "last", before[1], before[0], *blank)])
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _results(found)
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = last = None
+        for batch in batches:
+            if batch.num_rows:
+                first = first or next(_documents(batch))
+                last = next(_documents(batch.slice(batch.num_rows - 1)))
+        if first:
+            part = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * 2, pa.int32()), pa.array([0, 1], pa.int32()),
+                 pa.array([first[0], last[0]], pa.int64()), pa.array([first[1], last[1]], pa.string())],
+                names=["part", "place", "doc_id", "text"])
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            found = [(0, "whole", None, *_compared(doc_id, text, fingerprint(text), following, fingerprint(following)))
-                     for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-            if found:
-                yield rows(found)
-
-    dealt = documents.select("doc_id", "text").repartitionByRange(parts_of(documents.sparkSession), "doc_id")
-    done = durable(dealt.sortWithinPartitions("doc_id", "text").mapInArrow(run, schema))
-    firsts = done.filter("role = 'first'").select("part", F.col("text").alias("following"))
-    order = Window.orderBy("part")
-    turns = firsts.select("part", F.coalesce(
-        F.lead("part").over(order), F.min("part").over(Window.partitionBy())).alias("next"))
-    lasts = done.filter("role = 'last'").select("part", "doc_id", "text").join(turns, "part")
-    closed = lasts.join(firsts.withColumnRenamed("part", "next"), "next").select("doc_id", "text", "following")
-    columns = [part.split()[0] for part in RESULT.split(", ")]
-    return done.filter("role = 'whole'").select(*columns).union(closed.mapInArrow(close, schema).select(*columns))
+            yield _results([_compared(doc_id, text, fingerprint(text), following, fingerprint(following))
+                            for (doc_id, text), following in zip(_documents(batch), texts(batch, "following"), strict=True)])
+
+    ranges = parts_of(documents.sparkSession)
+    ordered = documents.select("doc_id", "text").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "text")
+    order = Window.orderBy("part", "place")
+    following = F.coalesce(F.lead("text").over(order), F.first("text").over(order))
+    edges = ordered.mapInArrow(ends, "part int, place int, doc_id long, text string").withColumn("following", following)
+    return ordered.mapInArrow(inside, RESULT).union(
+        edges.filter("place = 1").select("doc_id", "text", "following").mapInArrow(across, RESULT))
