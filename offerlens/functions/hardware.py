@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.cpu import take_count
-from offerlens.functions.text import blank_to_null, num_or_null, replace, strip, token
+from offerlens.functions.text import blank_to_null, replace, strip, token
 
 # Own catalog GPU spelling mapped to the offer spelling.
 OWN_GPU_RENAMES = [("GPU A2000", "RTX A2000")]
@@ -100,21 +100,6 @@ def html_ram(df: DataFrame, src: str) -> DataFrame:
                            "ram_type": F.when(F.col("ram_ok"), F.col("_rkind"))}).drop("_rparts", "_rsize", "_rkind")
 
 
-def flat_frequency(cpu_vendor: Column) -> dict[str, Column]:
-    """``Intel Xeon E-2174G, 3.6-4.6 ггц``: the base clock after the comma."""
-    parts = F.split(cpu_vendor, ",", -1)
-    text = replace(F.lower(token(F.split(token(parts, 1), "-", -1), 0)), " ггц", "")
-    value = num_or_null(text)
-    return {"frequency": value, "ok": (F.size(parts) >= 2) & value.isNotNull()}
-
-
-def _unused_html_cores_frequency(subtitle: Column) -> dict[str, Column]:
-    """``36 ядер, 2.6 ГГц``: first integer before a space and first ``d.dd`` number."""
-    cores = F.nullif(F.regexp_extract(subtitle, r"(\d+) ", 1), F.lit("")).cast("int")
-    freq = F.nullif(F.regexp_extract(subtitle, r"(\d\.\d+)", 1), F.lit("")).cast("double")
-    return {"cores": cores, "frequency": freq, "ok": cores.isNotNull()}
-
-
 def html_price(text: Column) -> Column:
     """``24 500 ₽``: the digits of the price with the spaces between them removed."""
     joined = F.regexp_replace(text, r"(?U)\s", "")

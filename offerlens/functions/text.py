@@ -28,10 +28,6 @@ def num_or_null(c: Column) -> Column:
     return F.when(c.rlike(_NUM_TEXT), strip(c).try_cast("double"))
 
 
-def is_num_text(c: Column) -> Column:
-    return c.rlike(_NUM_TEXT)
-
-
 def token(arr: Column, i: int) -> Column:
     """0-based element of an array, NULL when out of range."""
     return F.get(arr, i)

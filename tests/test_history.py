@@ -1,6 +1,6 @@
 """Price look-back, latest price per config, the own catalog and the incremental load.
 
-All listings, products and prices here are made up for the tests.
+Names follow the known spellings of listings; prices, ids and products are made up for the tests.
 """
 
 from __future__ import annotations

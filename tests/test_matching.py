@@ -1,6 +1,6 @@
 """Staged CPU matching and GPU matching on small hand-built catalogs.
 
-All listings, products and prices here are made up for the tests.
+Names follow the known spellings of listings; prices, ids and products are made up for the tests.
 """
 
 from __future__ import annotations

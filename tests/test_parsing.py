@@ -1,6 +1,6 @@
 """Listing records of every dialect normalized into the common offer schema.
 
-All listings, products and prices here are made up for the tests.
+Names follow the known spellings of listings; prices, ids and products are made up for the tests.
 """
 
 from __future__ import annotations
