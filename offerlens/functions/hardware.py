@@ -10,13 +10,11 @@ from offerlens.functions.text import blank_to_null, replace, strip, token
 
 # Own catalog GPU spelling mapped to the offer spelling.
 OWN_GPU_RENAMES = [("GPU A2000", "RTX A2000")]
-# Extra own spelling aligned only in corrected mode.
-OWN_GPU_CORRECTED_RENAMES = [("GPU A2", "A2")]
 
 
-def drop_ti_word(c: Column) -> Column:
-    """Remove ``TI`` as a whole word and tidy the spaces it leaves."""
-    c = F.regexp_replace(c, r"\bTI\b", "")
+def aligned_gpu(c: Column) -> Column:
+    """An upper-case GPU name as corrected mode reads it: ``GPU A2`` is ``A2``, and the word ``TI`` is dropped."""
+    c = F.regexp_replace(F.when(c == "GPU A2", "A2").otherwise(c), r"\bTI\b", "")
     return strip(F.regexp_replace(c, r"\s+", " "))
 
 
@@ -28,7 +26,7 @@ def flat_gpu(df: DataFrame, src: str = "gpu_text", mode: str = "reference") -> D
     df = take_count(df, src, "_gpu_name", "_gpu_n", "gpu_ok")
     gpu = strip(replace(F.upper(F.col("_gpu_name")), "GEFORCE", ""))
     if mode == "corrected":
-        gpu = drop_ti_word(gpu)
+        gpu = aligned_gpu(gpu)
     df = df.withColumn("_gpu", blank_to_null(gpu))
     present = F.col(src).isNotNull() & F.col("_gpu").isNotNull()
     return df.withColumns({
@@ -42,11 +40,11 @@ def sale_gpu(items: Column, number: Column, present: Column, mode: str = "refere
     """Sale graphics ``{items, number}``; a missing or null object means no GPU.
 
     Reference mode deletes ``ATX`` and then ``Ti`` as plain text before
-    upper-casing; corrected mode deletes ``GEFORCE`` and ``TI`` only as a word.
+    upper-casing; corrected mode deletes ``TI`` only as a word.
     """
     g = strip(replace(items, "ATX", ""))
     if mode == "corrected":
-        g = drop_ti_word(strip(replace(F.upper(g), "GEFORCE", "")))
+        g = aligned_gpu(F.upper(g))
     else:
         g = F.upper(strip(replace(g, "Ti", "")))
     g = blank_to_null(g)
@@ -73,8 +71,7 @@ def own_gpu(df: DataFrame, name: str, count: str, mode: str = "reference") -> Da
     for old, new in OWN_GPU_RENAMES:
         g = replace(g, old, new)
     if mode == "corrected":
-        old, new = OWN_GPU_CORRECTED_RENAMES[0]
-        g = drop_ti_word(F.when(g == F.lit(old), F.lit(new)).otherwise(g))
+        g = aligned_gpu(g)
     empty = F.col(name).isNull() | (F.col(name) == "")
     ok = empty | ~long_name | (token(toks, 1).isNotNull() & (~tesla | token(toks, 2).isNotNull()))
     df = df.withColumn("gpu_ok", ok)

@@ -166,14 +166,15 @@ def sale_fields(recs: DataFrame, mode: str = "reference") -> DataFrame:
         "count_ok": F.col("cpu_count").isNotNull(),
     })
     df = cpu.split_models(df, "cpu_name", "offer")
-    df = df.withColumn("model_ok", F.col("model_ok") & (F.size("_ctoks") >= 3))
+    # A sale name needs three words to be accepted, though two can be split.
+    df = df.withColumn("name_ok", F.col("model_ok") & (F.size("_ctoks") >= 3))
     df = disks.sale_items(df, "_items", mode)
     g = hardware.sale_gpu(F.col("_gpu_items"), F.col("_gpu_number"), F.col("_has_gpu"), mode)
     df = _json_common_stage(df).withColumns({
         "gpu_text": F.lit(None).cast("string"), "gpu": g["gpu"], "gpu_count": g["gpu_count"], "gpu_ok": g["ok"],
         "ram_type": hardware.first_word_upper(F.col("_mtype")),
     })
-    return _finish(df, {"cpu_count": "count_ok", "cpu_name": "model_ok", "disks": "disk_ok", "gpu": "gpu_ok",
+    return _finish(df, {"cpu_count": "count_ok", "cpu_name": "name_ok", "disks": "disk_ok", "gpu": "gpu_ok",
                         "ram": "ram_ok", "cores_frequency": "cf_ok", "price": "price_ok"})
 
 

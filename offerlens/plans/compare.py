@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
-from offerlens.functions.hardware import drop_ti_word
-from offerlens.functions.text import replace, strip
+from offerlens.functions.hardware import aligned_gpu
+from offerlens.functions.text import blank_to_null, strip
 from offerlens.operators import history, matching
 from offerlens.session import checkpoint_root
 from offerlens.sources import tables
@@ -16,9 +16,8 @@ DEFAULT_AS_OF = "2024-12-15"
 
 
 def corrected_offer_gpus(offers: DataFrame) -> DataFrame:
-    """Offer GPU names read as the corrected ingest reads them (GEFORCE and TI words dropped)."""
-    g = drop_ti_word(strip(replace(F.upper(F.col("gpu")), "GEFORCE", "")))
-    return offers.withColumn("gpu", F.when(F.col("gpu").isNotNull(), F.nullif(g, F.lit(""))))
+    """Offer GPU names read as the corrected ingest reads them ."""
+    return offers.withColumn("gpu", blank_to_null(aligned_gpu(F.upper(strip(F.col("gpu"))))))
 
 
 def found_pairs(own_cpu: DataFrame, own_gpu: DataFrame, offers: DataFrame, analogs: DataFrame,

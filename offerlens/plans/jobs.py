@@ -2,8 +2,8 @@
 
 The folder holds one Parquet table per name (``feed_pages``, ``own_servers``,
 ``own_states``, ``offer_configs``, ``offer_prices``, ``pair_matches``,
-``gpu_analogs``).  Runners only read; jobs that write take a store folder
-(see ``plans.load`` and ``plans.compare``).
+``gpu_analogs``, ``plan_pages``).  Runners never change these tables; those that write
+the store anew take a target folder, by default a new one beside the checkpoints.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
-from offerlens.operators import catalog, feeds, history, matching
-from offerlens.plans import compare, ingest, load
-from offerlens.session import tune_session
+from offerlens.operators import catalog, feeds, history, matching, plan_feed, trends
+from offerlens.operators import listing_changes as changes
+from offerlens.plans import compare, ingest, load, position, repair
+from offerlens.session import new_folder, tune_session
 from offerlens.sources import html_cards, pages as pages_src, tables
 
 AS_OF = compare.DEFAULT_AS_OF
@@ -181,6 +182,18 @@ def ingest_rejects(spark, data_dir):
     return ingest.ingest_rejects(_pages(spark, data_dir))
 
 
+def strict_ingest(spark, data_dir):
+    return ingest.strict_ingest(_pages(spark, data_dir))
+
+
+def listing_changes(spark, data_dir):
+    return changes.listing_changes(_pages(spark, data_dir), _ingested(spark, data_dir))
+
+
+def new_provider_feed(spark, data_dir):
+    return plan_feed.normalize_plan_feed(_t(spark, data_dir, "plan_pages"))
+
+
 def stamp_offers(spark, data_dir):
     return ingest.ingest_offers(_pages(spark, data_dir)).select("page_id", "pos", "id_config", "provider", "date")
 
@@ -225,8 +238,20 @@ def latest_offer(spark, data_dir):
     return history.latest_offer(_prices(spark, data_dir))
 
 
-def dedupe_price_history(spark, data_dir):
-    return history.dedupe_price_history(_prices(spark, data_dir))
+def dedupe_price_history(spark, data_dir, target=None):
+    return repair.compact_prices(spark, data_dir, target or new_folder(spark, "prices"))
+
+
+def repair_store(spark, data_dir, target=None):
+    return repair.repair_store(spark, data_dir, target or new_folder(spark, "store"))
+
+
+def price_changes(spark, data_dir):
+    return trends.price_changes(_prices(spark, data_dir))
+
+
+def provider_price_index(spark, data_dir):
+    return trends.provider_price_index(_configs(spark, data_dir), _prices(spark, data_dir))
 
 
 def orphan_prices(spark, data_dir):
@@ -400,3 +425,13 @@ def unmatched_own_configs(spark, data_dir):
     providers = _configs(spark, data_dir).select("provider")
     return compare.unmatched_own_configs(_own(spark, data_dir), _current(spark, data_dir), providers,
                                          _analogs(spark, data_dir))
+
+
+def own_price_position(spark, data_dir):
+    return position.own_price_position(_own(spark, data_dir), _current(spark, data_dir), _analogs(spark, data_dir))
+
+
+def provider_coverage(spark, data_dir):
+    providers = _configs(spark, data_dir).select("provider")
+    return position.provider_coverage(_own(spark, data_dir), _current(spark, data_dir), providers,
+                                      _analogs(spark, data_dir))

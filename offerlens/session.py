@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -54,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that read and then append to the same table cut their lineage here, so
     a lost executor recomputes from the checkpoint and never from a table that
     has changed underneath it.  The folder must be set by the cluster (or by the
-    caller, as tests do); a machine-local fallback would break on a cluster.
+    caller, as tests do); only a session on a single machine gets a folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,6 +65,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        configured = tempfile.mkdtemp(prefix="offerlens-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path not used yet in the shared checkpoint folder, for tables that a job writes."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

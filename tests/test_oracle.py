@@ -7,8 +7,8 @@ import math
 import duckdb
 import pytest
 
-from offerlens.operators import catalog, history
-from offerlens.plans import jobs
+from offerlens.operators import catalog, history, trends
+from offerlens.plans import jobs, repair
 from offerlens.sources import pages
 
 CASES = [
@@ -22,6 +22,9 @@ CASES = [
     (jobs.duplicate_config_keys, history.DUPLICATE_CONFIG_KEYS_SQL),
     (jobs.latest_listing_pages, pages.LATEST_LISTING_PAGES_SQL),
     (jobs.validate_envelopes, pages.PAGE_ENVELOPES_SQL),
+    (jobs.price_changes, trends.PRICE_CHANGES_SQL),
+    (jobs.provider_price_index, trends.PRICE_INDEX_SQL),
+    (jobs.repair_store, repair.REPAIRED_PRICES_SQL),
 ]
 TABLES = ["feed_pages", "own_servers", "own_states", "offer_configs", "offer_prices", "pair_matches", "gpu_analogs"]
 
