@@ -84,4 +84,5 @@ def normalize_plan_feed(pages: DataFrame) -> DataFrame:
 
 def refused_plans(pages: DataFrame) -> DataFrame:
     """The plans that can't be read, with the part that is missing or unreadable."""
-    return plan_records(pages).where(F.col("refused").isNotNull()).select("page_id", "pos", "provider", "refused")
+    rows = plan_records(pages).withColumn("_refused", F.col("refused").isNotNull())
+    return keep_rows(rows, "_refused").select("page_id", "pos", "provider", "refused")
