@@ -1,11 +1,8 @@
 """Matching the own catalog to competitor offers.
 
-Both matchers work on distinct hardware *specs* rather than rows: the staged
-rules depend only on spec columns, so own rows sharing a spec (names repeat)
-and offers sharing a spec are matched once and joined back to their ids at the
-end.  Every per-group minimum or existence test is a window over
-``(own_key, provider)``; the windows share one partitioning, so the whole
-staged chain costs a single shuffle of the candidate pairs.
+Both matchers work on distinct hardware *specs* rather than rows: the rules depend
+only on spec columns, so own rows sharing a spec (names repeat) and offers sharing
+a spec are matched once and joined back to their ids at the end.
 
 CPU matching without GPUs, per own spec and provider:
 
@@ -18,15 +15,22 @@ CPU matching without GPUs, per own spec and provider:
 
 Each minimum is taken over the survivors of the step before and ties are
 kept; there is no backtracking, so a group may end empty.
+
+All minima of a group come from one aggregate, which is partly summed up before the
+shuffle and joined back to the pairs.  A stage is then a filter over single pairs, and
+a group with very many pairs is never gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens import schemas
 from offerlens.functions.cpu import tier
+from offerlens.session import written_once
 
 SPEC = schemas.SPEC_COLUMNS
 GPU_SPEC = ["gpu", "gpu_count"]
@@ -40,6 +44,9 @@ CLASS_SETS = (("1", "2"), ("3", "4"))
 AMD_FAMILIES = ("RYZEN", "EPYC")
 # Own RAM below this (GB) uses the wide band, else the narrow one.
 RAM_BAND_SPLIT = 128
+DISKS = ("hdd_size", "ssd_size", "nvme_size")
+# Offers with GPUs have very few specs; each is dealt into so many lots that are joined apart.
+GPU_LOTS = 32
 
 
 def spec_key(cols: list[str]) -> Column:
@@ -77,146 +84,150 @@ def with_each_provider(df: DataFrame, providers: DataFrame) -> DataFrame:
     return df.select("*", F.explode(names).alias("provider"))
 
 
+def _ram_types(offers: DataFrame) -> DataFrame:
+    """The known RAM types that each provider lists in each CPU tier."""
+    return offers.groupBy(F.col("provider").alias("t_provider"), tier(F.col("r_cpu_model_2")).alias("t_tier")).agg(
+        F.collect_set("r_ram_type").alias("types"))
+
+
+def _with_ram_type(df: DataFrame) -> DataFrame:
+    """Settle on the own RAM type where it is among ``types``, else on unknown types (NULL)."""
+    return df.withColumn("match_ram_type", F.when(F.array_contains("types", F.col("o_ram_type")), F.col("o_ram_type"))
+                         ).drop("t_provider", "t_tier", "types")
+
+
 def resolve_ram_type(own: DataFrame, offers: DataFrame) -> DataFrame:
     """Per own spec and provider, the RAM type to match on (NULL: only unknown types)."""
-    types = offers.select("provider", tier(F.col("r_cpu_model_2")).alias("tier"),
-                          F.col("r_ram_type").alias("t_type")).where(F.col("t_type").isNotNull()).distinct()
-    base = with_each_provider(own.withColumn("tier", tier(F.col("o_cpu_model_2"))), offers)
-    hit = base.join(types, (base["provider"] == types["provider"]) & base["tier"].eqNullSafe(types["tier"])
-                    & (types["t_type"] == base["o_ram_type"]), "left_semi")
-    return (base.join(hit.select("own_key", "provider").withColumn("_has", F.lit(True)), PAIR_KEY, "left")
-            .withColumn("match_ram_type", F.when(F.col("_has"), F.col("o_ram_type"))).drop("_has"))
-
-
-def _tiered(own: DataFrame, offers: DataFrame) -> DataFrame:
-    """Own specs with each provider that lists their tier, and the resolved RAM type."""
-    tiers = offers.select("provider", tier(F.col("r_cpu_model_2")).alias("tier")).distinct()
-    types = offers.select("provider", tier(F.col("r_cpu_model_2")).alias("tier"),
-                          F.col("r_ram_type").alias("t_type")).where(F.col("t_type").isNotNull()).distinct()
-    o = own.withColumn("tier", tier(F.col("o_cpu_model_2")))
-    base = o.join(tiers, o["tier"].eqNullSafe(tiers["tier"])).drop(tiers["tier"])
-    hit = base.join(types, (base["provider"] == types["provider"]) & base["tier"].eqNullSafe(types["tier"])
-                    & (types["t_type"] == base["o_ram_type"]), "left_semi")
-    return (base.join(hit.select("own_key", "provider").withColumn("_has", F.lit(True)), PAIR_KEY, "left")
-            .withColumn("match_ram_type", F.when(F.col("_has"), F.col("o_ram_type"))).drop("_has"))
+    own_tier = tier(F.col("o_cpu_model_2"))
+    return _with_ram_type(with_each_provider(own, offers).join(
+        _ram_types(offers), (F.col("provider") == F.col("t_provider")) & own_tier.eqNullSafe(F.col("t_tier")), "left"))
 
 
 def block_candidates(own: DataFrame, offers: DataFrame) -> DataFrame:
     """Spec pairs agreeing on provider, tier, resolved RAM type, family, sockets and cores."""
-    left = _tiered(own, offers)
-    right = offers.withColumn("r_tier", tier(F.col("r_cpu_model_2")))
-    cond = ((left["provider"] == right["provider"]) & left["tier"].eqNullSafe(right["r_tier"])
-            & right["r_ram_type"].eqNullSafe(left["match_ram_type"])
-            & (left["o_cpu_model_1"] == right["r_cpu_model_1"]) & (left["o_cpu_count"] == right["r_cpu_count"])
-            & (left["o_cores"] == right["r_cores"]))
-    return left.join(right, cond).drop(right["provider"]).drop("r_tier")
-
-
-def _w():
-    return Window.partitionBy(*PAIR_KEY)
+    left = _with_ram_type(own.withColumn("tier", tier(F.col("o_cpu_model_2"))).join(
+        _ram_types(offers).withColumn("p", F.col("t_provider")), F.col("tier").eqNullSafe(F.col("t_tier"))))
+    same = [F.col("p") == F.col("provider"), F.col("tier").eqNullSafe(tier(F.col("r_cpu_model_2"))),
+            F.col("match_ram_type").eqNullSafe(F.col("r_ram_type")),
+            *(F.col("o_" + c) == F.col("r_" + c) for c in ("cpu_model_1", "cpu_count", "cores"))]
+    return left.join(offers, same).drop("p", "tier", "match_ram_type")
 
 
 def _eq(a: str, b: str) -> Column:
     return F.coalesce(F.col(a) == F.col(b), F.lit(False))
 
 
-def prefer_exact(pairs: DataFrame) -> DataFrame:
-    """Flag exact pairs; where a group has any, keep only those (``total_match`` 1)."""
-    exact = F.lit(True)
-    for c in ("cpu_gen", "ram", "hdd_size", "ssd_size", "nvme_size", "frequency"):
-        exact = exact & _eq("r_" + c, "o_" + c)
-    df = pairs.withColumn("_exact", exact).withColumn("_any_exact", F.max("_exact").over(_w()))
-    df = df.where(F.col("_exact") | ~F.col("_any_exact"))
-    return df.withColumn("total_match", F.col("_exact").cast("int")).drop("_exact", "_any_exact")
+def _from_end(text: Column, place: int) -> Column:
+    return F.when(F.length(text) >= place, F.substring(text, -place, 1))
 
 
-def generation_ok(mode: str = "reference") -> Column:
-    """The first generation rule that fits the own spec, as a pair predicate."""
-    own_gen, off_gen = F.col("o_cpu_gen"), F.col("r_cpu_gen")
-    c2, r2 = F.substring(own_gen, 2, 1), F.substring(off_gen, 2, 1)
-    in_class = F.col("o_cpu_model_2").isin(*CLASS_LINES) & c2.isin(*CLASS_SETS[0], *CLASS_SETS[1])
-    same_class = F.when(c2.isin(*CLASS_SETS[0]), r2.isin(*CLASS_SETS[0])).otherwise(r2.isin(*CLASS_SETS[1]))
-    prefix = F.substring(off_gen, 1, 2) == F.substring(own_gen, 1, 2)
+def _class(number: Column) -> Column:
+    """Class of a model number by its second character; NULL outside the classes."""
+    second = F.substring(number, 2, 1)
+    return F.when(second.isin(*CLASS_SETS[0]), "class 1").when(second.isin(*CLASS_SETS[1]), "class 2")
 
-    def from_end(c: Column, k: int) -> Column:
-        return F.when(F.length(c) >= k, F.substring(c, -k, 1))
 
-    second_last = from_end(off_gen, 2) == from_end(own_gen, 2)
+def _generation_wanted(mode: str) -> Column:
+    """What the first generation rule that fits an own spec asks of an offer; NULL if no offer can meet it."""
+    number, line = F.col("o_cpu_gen"), F.col("o_cpu_model_2")
+    amd = F.concat(F.lit("second last "), _from_end(number, 2))
     if mode == "corrected":
-        amd = F.when(own_gen.rlike("[0-9]$"), from_end(off_gen, 1) == from_end(own_gen, 1)).otherwise(second_last)
-    else:
-        amd = second_last
-    rule = (F.when(in_class, same_class)
-            .when(F.col("o_cpu_model_2").isin(*PREFIX_LINES), prefix)
+        amd = F.when(number.rlike("[0-9]$"), F.concat(F.lit("last "), _from_end(number, 1))).otherwise(amd)
+    return (F.when(line.isin(*CLASS_LINES) & _class(number).isNotNull(), _class(number))
+            .when(line.isin(*PREFIX_LINES), F.concat(F.lit("first "), F.substring(number, 1, 2)))
             .when(F.col("o_cpu_model_1").isin(*AMD_FAMILIES), amd)
-            .otherwise(F.lit(True)))
-    return F.coalesce(rule, F.lit(False))
-
+            .otherwise("any"))
 
-def filter_generation(approx: DataFrame, mode: str = "reference") -> DataFrame:
-    return approx.where(generation_ok(mode))
 
+def _generations_met() -> Column:
+    """Everything of what own specs may ask that an offer's model number meets."""
+    number = F.col("r_cpu_gen")
+    return F.array(F.lit("any"), _class(number), F.concat(F.lit("first "), F.substring(number, 1, 2)),
+                   F.concat(F.lit("last "), _from_end(number, 1)), F.concat(F.lit("second last "), _from_end(number, 2)))
 
-def filter_ram_band(pairs: DataFrame) -> DataFrame:
-    """Offer RAM within ½×–2× of own RAM below 128 GB, else ¾×–1¼×, ends included."""
-    own, off = F.col("o_ram").cast("double"), F.col("r_ram")
-    low = F.when(own < RAM_BAND_SPLIT, own / 2).otherwise(3 * own / 4)
-    high = F.when(own < RAM_BAND_SPLIT, own * 2).otherwise(5 * own / 4)
-    return pairs.where((off >= low) & (off <= high))
 
+def _identity(side: str) -> Column:
+    """The values in which the sides of an exact pair agree; NULL if one is unknown."""
+    return F.concat(*(F.concat(F.col(side + c).cast("string"), F.lit("/"))
+                      for c in ("cpu_gen", "ram", *DISKS, "frequency")))
 
-def nearest_ram(pairs: DataFrame) -> DataFrame:
-    """Keep the smallest absolute RAM difference per group, ties kept."""
-    df = pairs.withColumn("ram_diff", F.abs(F.col("r_ram") - F.col("o_ram")))
-    df = df.withColumn("_min", F.min("ram_diff").over(_w()))
-    return df.where(F.col("ram_diff") == F.col("_min")).drop("_min")
 
+def _media(side: str) -> Column:
+    """Which disk media a spec has."""
+    return F.concat(*((F.col(side + c) != 0).cast("string") for c in DISKS))
 
-def filter_disk_presence(pairs: DataFrame) -> DataFrame:
-    """Same set of disk media: each size is zero on both sides or on neither."""
-    cond = F.lit(True)
-    for c in ("hdd_size", "ssd_size", "nvme_size"):
-        cond = cond & ((F.col("o_" + c) == 0) == (F.col("r_" + c) == 0))
-    return pairs.where(F.coalesce(cond, F.lit(False)))
 
+def _judging(own: DataFrame, offers: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with all that pairs are judged by, worked out once per spec instead of once per pair.
 
-def nearest_disks(pairs: DataFrame, mode: str = "reference") -> DataFrame:
-    """Keep pairs at the HDD-difference, SSD-difference and NVMe minima at once.
-
-    Reference mode minimizes the offer's NVMe size, corrected mode the NVMe
-    difference.  The minima are independent, so a group may keep nothing.
+    Offer RAM must lie within ½×–2× of own RAM below 128 GB, else ¾×–1¼×, ends included.
     """
-    nvme = (F.abs(F.col("r_nvme_size") - F.col("o_nvme_size")) if mode == "corrected"
-            else F.col("r_nvme_size"))
-    df = pairs.withColumns({"_dh": F.abs(F.col("r_hdd_size") - F.col("o_hdd_size")),
-                            "_ds": F.abs(F.col("r_ssd_size") - F.col("o_ssd_size")),
-                            "_dn": nvme})
-    w = _w()
-    df = df.withColumns({"_mh": F.min("_dh").over(w), "_ms": F.min("_ds").over(w), "_mn": F.min("_dn").over(w)})
-    keep = (F.col("_dh") == F.col("_mh")) & (F.col("_ds") == F.col("_ms")) & (F.col("_dn") == F.col("_mn"))
-    return df.where(keep).drop("_dh", "_ds", "_dn", "_mh", "_ms", "_mn")
+    ram = F.col("o_ram").cast("double")
+    small = ram < RAM_BAND_SPLIT
+    return (own.withColumns({"o_wants": _generation_wanted(mode), "o_identity": _identity("o_"), "o_media": _media("o_"),
+                             "o_ram_from": F.when(small, ram / 2).otherwise(3 * ram / 4),
+                             "o_ram_to": F.when(small, ram * 2).otherwise(5 * ram / 4)}),
+            offers.withColumns({"r_meets": _generations_met(), "r_identity": _identity("r_"), "r_media": _media("r_")}))
 
 
-def prefer_frequency(pairs: DataFrame) -> DataFrame:
-    """Keep equal-clock pairs if the group has any, else all."""
-    df = pairs.withColumn("_feq", _eq("r_frequency", "o_frequency"))
-    df = df.withColumn("_any", F.max("_feq").over(_w()))
-    return df.where(F.col("_feq") | ~F.col("_any")).drop("_feq", "_any")
+def compared(pairs: DataFrame, mode: str = "reference") -> DataFrame:
+    """How the two sides of each pair differ.
+
+    Reference mode minimizes the offer's NVMe size, corrected mode the NVMe difference.
+    """
+    apart = {c: F.abs(F.col("r_" + c) - F.col("o_" + c)) for c in ("ram", *DISKS)}
+    if mode != "corrected":
+        apart["nvme_size"] = F.col("r_nvme_size")
+    return pairs.select(
+        "own_key", "offer_key", "provider", "r_ram",
+        _eq("o_identity", "r_identity").alias("exact"),
+        F.coalesce(F.array_contains("r_meets", F.col("o_wants")), F.lit(False)).alias("generation"),
+        F.coalesce(F.col("r_ram").between(F.col("o_ram_from"), F.col("o_ram_to")), F.lit(False)).alias("in_band"),
+        _eq("o_media", "r_media").alias("same_media"), _eq("o_frequency", "r_frequency").alias("same_clock"),
+        apart["ram"].alias("ram_diff"), *(apart[c].cast("long").alias("by_" + c) for c in DISKS))
+
+
+def _orders() -> dict[str, Column]:
+    """Numbers that sort pairs by RAM difference (below 2**29 GB), then by each disk difference or by clock.
+
+    The last one sorts by the sum of all disk differences and an unequal clock.  A pair at
+    all three disk minima at once also has the smallest sum, so among such pairs its
+    minimum tells whether one has an equal clock.
+    """
+    ram = F.shiftleft(F.col("ram_diff").cast("long"), 34)
+    disks = {c: F.col("by_" + c) for c in DISKS}
+    last = 2 * reduce(Column.__add__, disks.values()) + (~F.col("same_clock")).cast("long")
+    return {name: ram + then for name, then in {**disks, "clock": last}.items()}
 
 
 def cpu_stages(own: DataFrame, offers: DataFrame, mode: str = "reference") -> dict[str, DataFrame]:
-    """Every stage of the CPU matcher over spec pairs, in order."""
-    stages = {"block": block_candidates(own, offers)}
-    stages["exact"] = prefer_exact(stages["block"])
-    approx = stages["exact"].where(F.col("total_match") == 0)
-    stages["generation"] = filter_generation(approx, mode)
-    stages["ram_band"] = filter_ram_band(stages["generation"])
-    stages["nearest_ram"] = nearest_ram(stages["ram_band"])
-    stages["disk_presence"] = filter_disk_presence(stages["nearest_ram"])
-    stages["nearest_disks"] = nearest_disks(stages["disk_presence"], mode)
-    stages["frequency"] = prefer_frequency(stages["nearest_disks"])
-    stages["matched"] = stages["exact"].where(F.col("total_match") == 1).unionByName(
-        stages["frequency"], allowMissingColumns=True)
+    """The spec pairs that each stage of the CPU matcher keeps, in order.
+
+    All but ``block``, ``exact`` and ``matched`` leave out groups that have an exact pair.
+    """
+    block = block_candidates(*_judging(own, offers, mode))
+    pairs = compared(block, mode)
+    near = F.col("generation") & F.col("in_band")
+    orders = _orders()
+    least = pairs.groupBy(*PAIR_KEY).agg(
+        F.max("exact").alias("any_exact"), F.min(F.when(near, F.col("ram_diff"))).alias("least_ram"),
+        *(F.min(F.when(near & F.col("same_media"), order)).alias("least_" + name) for name, order in orders.items()))
+    judged = pairs.join(least, PAIR_KEY).withColumn("total_match", F.col("exact").cast("int"))
+    at_least = {name: order == F.col("least_" + name) for name, order in orders.items()}
+    steps = {
+        "generation": F.col("generation"),
+        "ram_band": F.col("in_band"),
+        "nearest_ram": F.col("ram_diff") == F.col("least_ram"),
+        "disk_presence": F.col("same_media"),
+        "nearest_disks": reduce(Column.__and__, (at_least[c] for c in DISKS)),
+        "frequency": at_least["clock"],
+    }
+    stages = {"block": block, "exact": judged.where(F.col("exact") | ~F.col("any_exact"))}
+    kept = ~F.col("any_exact")
+    for name, rule in steps.items():
+        kept = kept & rule
+        stages[name] = judged.where(kept)
+    stages["matched"] = judged.where(F.col("exact") | kept)
     return stages
 
 
@@ -251,42 +262,29 @@ def match_cpu_configs(own: DataFrame, offers: DataFrame, mode: str = "reference"
 # --- matching with GPUs -----------------------------------------------------
 
 def gpu_sides(own: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (own_rows(own.where(F.col("gpu_count") > 0), GPU_SPEC),
-            offer_rows(offers.where(F.col("gpu_count") > 0), GPU_SPEC))
+    """Own rows and offers with GPUs, keyed by spec; the offers of one spec are dealt into lots."""
+    lots = offers.where(F.col("gpu_count") > 0).withColumn("lot", F.pmod(F.xxhash64("id_config"), F.lit(GPU_LOTS)))
+    return own_rows(own.where(F.col("gpu_count") > 0), GPU_SPEC), offer_rows(lots, [*GPU_SPEC, "lot"])
 
 
-def gpu_same_model(own: DataFrame, offers: DataFrame) -> DataFrame:
-    """Spec pairs with exactly the same GPU model; ``same_count`` when counts agree."""
-    pairs = own.join(offers, own["o_gpu"] == offers["r_gpu"])
-    return pairs.withColumn("same_count", _eq("r_gpu_count", "o_gpu_count")).withColumn("same_model", F.lit(True))
-
-
-def gpu_analog_candidates(own: DataFrame, offers: DataFrame, analogs: DataFrame) -> DataFrame:
-    """Where a provider has no same-model offer, offers whose GPU is a listed analog.
+def gpu_stages(own: DataFrame, offers: DataFrame, analogs: DataFrame) -> dict[str, DataFrame]:
+    """Spec pairs of the GPU matcher: of the same model, of listed analogs where there are none, and those kept.
 
-    The analog list is directed (own model to substitute) and not transitive;
-    repeated entries count once.
+    The analog list is directed (own model to substitute) and not transitive; repeated
+    entries count once.  Of either kind, pairs with an equal count win if there are any, and
+    only those of the same model and count have flag 1.
     """
-    has_same = gpu_same_model(own, offers).select(*PAIR_KEY).distinct()
-    pairs_list = analogs.select(F.col("gpu").alias("a_gpu"), F.col("analog").alias("a_analog")).distinct()
-    via = own.join(pairs_list, own["o_gpu"] == pairs_list["a_gpu"])
-    cands = via.join(offers, via["a_analog"] == offers["r_gpu"]).drop("a_gpu", "a_analog")
-    cands = cands.join(has_same, PAIR_KEY, "left_anti")
-    return cands.withColumn("same_count", _eq("r_gpu_count", "o_gpu_count")).withColumn("same_model", F.lit(False))
-
-
-def prefer_gpu_count(cands: DataFrame) -> DataFrame:
-    """Keep equal-count candidates if any; flag 1 only for same model and count."""
-    df = cands.withColumn("_any", F.max("same_count").over(_w()))
-    df = df.where(F.col("same_count") | ~F.col("_any")).drop("_any")
-    return df.withColumn("total_match", (F.col("same_model") & F.col("same_count")).cast("int"))
-
-
-def gpu_stages(own: DataFrame, offers: DataFrame, analogs: DataFrame) -> dict[str, DataFrame]:
-    stages = {"same_model": gpu_same_model(own, offers),
-              "analogs": gpu_analog_candidates(own, offers, analogs)}
-    stages["matched"] = prefer_gpu_count(stages["same_model"].unionByName(stages["analogs"]))
-    return stages
+    listed = analogs.select(F.col("gpu").alias("o_gpu"), F.col("analog").alias("wanted")).distinct()
+    wanted = own.withColumns({"wanted": F.col("o_gpu"), "same_model": F.lit(True)}).unionByName(
+        own.join(listed, "o_gpu").withColumn("same_model", F.lit(False)))
+    rank = 2 * (~F.col("same_model")).cast("int") + (~F.col("same_count")).cast("int")
+    pairs = wanted.join(offers, F.col("wanted") == F.col("r_gpu")).withColumn(
+        "same_count", _eq("r_gpu_count", "o_gpu_count")).select(
+        "own_key", "offer_key", "provider", "same_model", "same_count", rank.alias("rank"))
+    best = pairs.groupBy(*PAIR_KEY).agg(F.min("rank").alias("best"))
+    judged = pairs.join(best, PAIR_KEY).withColumn("total_match", (F.col("rank") == 0).cast("int"))
+    return {"same_model": pairs.where("same_model"), "analogs": judged.where("best >= 2"),
+            "matched": judged.where("rank = best")}
 
 
 def match_gpu_configs(own: DataFrame, offers: DataFrame, analogs: DataFrame) -> DataFrame:
@@ -309,13 +307,15 @@ def new_matches(found: DataFrame, stored: DataFrame, mode: str = "reference") ->
     Corrected mode drops exactly the stored pairs.  Reference mode works per
     provider: when some found pair of a provider is stored, every found pair of
     that provider sharing its company id or its competitor id with such a pair
-    is dropped too.  Both are equi anti-joins, never a nested loop.
+    is dropped too.  Both are equi anti-joins, never a nested loop.  This looks at the
+    found pairs three times, so they are written to the checkpoint folder first.
     """
     ids = ["company_conf_id", "competitor_conf_id"]
     stored_pairs = stored.select(*ids).distinct()
     if mode == "corrected":
         kept = found.join(stored_pairs, ids, "left_anti")
     else:
+        found = written_once(found)
         hits = found.join(stored_pairs, ids, "left_semi").select("provider", *ids)
         kept = (found.join(hits.select("provider", "company_conf_id").distinct(),
                            ["provider", "company_conf_id"], "left_anti")

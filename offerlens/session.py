@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,6 +72,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` read from the checkpoint folder, for results that are used several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path not used yet in the shared checkpoint folder, for tables that a job writes."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -6,6 +6,7 @@ Names follow the known spellings of listings; prices, ids and products are made
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from offerlens import schemas
 from offerlens.operators import matching
@@ -115,6 +116,50 @@ def test_repeated_own_names_give_one_pair(spark):
         ("X", "r48", 0), ("X", "same", 1)]
 
 
+def plainly_matched(own, offers, mode):
+    """The staged rules for SILVER and GOLD servers, one own row at a time."""
+    sizes, found = ("hdd_size", "ssd_size", "nvme_size"), set()
+    for n, mine in enumerate(own):
+        left = [o for o in offers if o["cores"] == mine["cores"]]
+        known = any(o["ram_type"] == mine["ram_type"] for o in offers)
+        left = [o for o in left if o["ram_type"] == (mine["ram_type"] if known else None)]
+        exact = [o for o in left if all(o[c] == mine[c] for c in ("cpu_gen", "ram", "frequency", *sizes))]
+        if exact:
+            found |= {(f"OWN-{n}", o["id"], 1) for o in exact}
+            continue
+        low, high = (0.5, 2) if mine["ram"] < 128 else (0.75, 1.25)
+        left = [o for o in left if (o["cpu_gen"][1] in "12") == (mine["cpu_gen"][1] in "12")
+                and low * mine["ram"] <= o["ram"] <= high * mine["ram"]]
+        nearest = min((abs(o["ram"] - mine["ram"]) for o in left), default=0)
+        left = [o for o in left if abs(o["ram"] - mine["ram"]) == nearest
+                and all((o[c] == 0) == (mine[c] == 0) for c in sizes)]
+
+        def apart(offer, size):
+            return offer[size] if size == "nvme_size" and mode == "reference" else abs(offer[size] - mine[size])
+
+        least = {c: min((apart(o, c) for o in left), default=0) for c in sizes}
+        left = [o for o in left if all(apart(o, c) == least[c] for c in sizes)]
+        found |= {(f"OWN-{n}", o["id"], 0) for o in
+                  [o for o in left if o["frequency"] == mine["frequency"]] or left}
+    return sorted(found)
+
+
+def test_random_catalogs_match_as_the_rules_say(spark):
+    chance = random.Random(11)
+
+    def server():
+        return {"cpu_gen": chance.choice(["4114", "4214", "4310"]), "cores": chance.choice([12, 16]),
+                "frequency": chance.choice([2.1, 2.2]), "ram": chance.choice([32, 48, 64, 80, 128, 160]),
+                "ram_type": chance.choice(["DDR4", "DDR4", None]), "hdd_size": chance.choice([0, 0, 1000, 2000]),
+                "ssd_size": chance.choice([240, 480, 960]), "nvme_size": chance.choice([0, 0, 500, 1000])}
+
+    own, offers = [server() for _ in range(60)], [{"id": f"r{n}", **server()} for n in range(300)]
+    for mode in ("reference", "corrected"):
+        expected = plainly_matched(own, offers, mode)
+        assert {flag for *_, flag in expected} == {0, 1}
+        assert cpu_matches(spark, own, offers, mode) == expected
+
+
 ANALOGS = [("GTX 1070", "GTX 1660"), ("RTX A5000", "RTX 3090"), ("RTX A5000", "RTX 3090")]
 
 

@@ -41,3 +41,14 @@ def test_lookback_reaches_the_price_scan(spark, sf):
 def test_latest_per_key_is_a_partial_aggregate(spark, sf):
     plan = plan_text(jobs.latest_offer(spark, sf))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_groups_of_pairs_are_reduced_before_the_shuffle(spark, sf):
+    for runner in (jobs.match_cpu_configs, jobs.match_gpu_configs, jobs.prefer_frequency):
+        plan = plan_text(runner(spark, sf))
+        assert "partial_min" in plan and "Window" not in plan
+
+
+def test_new_pairs_build_each_matcher_once(spark, sf):
+    plan = plan_text(jobs.compare_catalogs(spark, sf))
+    assert plan.count("FileScan") == plan.count("pair_matches.parquet")
