@@ -241,11 +241,15 @@ def conform(fields: DataFrame, keep=("page_id", "pos")) -> DataFrame:
     return staged.select(*keep, config_id().alias("id_config"), *schemas.KEY_COLUMNS, "price", "date")
 
 
+def readable_offers(fields: DataFrame) -> DataFrame:
+    """Offer rows of the parsed records that pass the grammar."""
+    return conform(keep_rows(fields.withColumn("_parsed", F.col("grammar").isNull()), "_parsed").drop("_parsed"))
+
+
 def normalized_offers(pages: DataFrame, mode: str = "reference",
                       dialects=("flat", "base", "sale", "html")) -> DataFrame:
     """Offer rows of the records that pass both the contract and the grammar."""
-    fields = parsed_fields(pages, mode, dialects).withColumn("_parsed", F.col("grammar").isNull())
-    return conform(keep_rows(fields, "_parsed").drop("_parsed"))
+    return readable_offers(parsed_fields(pages, mode, dialects))
 
 
 def union_pages(pages: DataFrame, provider: str = "brevik", mode: str = "reference") -> DataFrame:

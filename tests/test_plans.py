@@ -52,3 +52,8 @@ def test_groups_of_pairs_are_reduced_before_the_shuffle(spark, sf):
 def test_new_pairs_build_each_matcher_once(spark, sf):
     plan = plan_text(jobs.compare_catalogs(spark, sf))
     assert plan.count("FileScan") == plan.count("pair_matches.parquet")
+
+
+def test_loading_parses_no_page_twice(spark, sf):
+    plan = plan_text(jobs.load_offers(spark, sf))
+    assert "feed_pages" not in plan and "Scan ExistingRDD" in plan
