@@ -4,8 +4,8 @@ A stretch of ``K`` characters is chosen as an anchor if the smallest hash among
 its inner stretches of ``S`` characters lies at its first or last place.  That
 depends on the stretch alone, so an edit elsewhere moves anchors but never
 changes which ones are chosen.  A fingerprint keeps the anchors with the smallest
-hashes and their positions; two texts are alike as far as their anchors agree
-and have moved together.
+hashes and their positions; two texts are alike as far as both hold the same
+anchors in the same order, whatever was put in or left out between them.
 
 Null and empty texts have an empty fingerprint, which is alike only to its own
 kind.  A text without any anchor, such as a very short one, is one anchor as a
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,8 @@ S, INNER = 8, 16
 K = S + INNER - 1
 KEPT = 64
 """Anchors in a fingerprint; likeness is then known to about 0.06."""
-DRIFT = 32
-"""Characters by which matching anchors may have moved against the others."""
+STRIPE = 1 << 13
+"""Anchors of one text that are compared with the other text at a time."""
 Anchors = dict[int, int]
 
 
@@ -72,14 +71,39 @@ def as_string(anchors: Anchors) -> str:
     return ",".join(f"{at}:{value:016x}" for value, at in sorted(anchors.items(), key=lambda item: (item[1], item[0])))
 
 
+def common_in_order(one: list[int], other: list[int]) -> int:
+    """The length of the longest sequence that both lists hold in order, with gaps.
+
+    Bit ``n`` of ``level`` is clear where the length grows with entry ``n`` of ``one``;
+    one addition moves all of a stripe's bits on by an entry of ``other``.  ``grown``
+    hands on where the length grew at the end of the stripe before.
+    """
+    shared = set(one) & set(other)
+    one, other = ([value for value in values if value in shared] for values in (one, other))
+    length, grown = 0, bytearray(len(other))
+    for start in range(0, len(one), STRIPE):
+        places: dict[int, int] = {}
+        stripe = one[start:start + STRIPE]
+        for n, value in enumerate(stripe):
+            places[value] = places.get(value, 0) | 1 << n
+        level = full = (1 << len(stripe)) - 1
+        for n, value in enumerate(other):
+            hit = level & places.get(value, 0)
+            if hit or grown[n]:
+                moved = level + hit + grown[n]
+                level = (moved | level - hit) & full
+                grown[n] = moved >> len(stripe)
+        length += len(stripe) - level.bit_count()
+    return length
+
+
 def likeness(one: Anchors, other: Anchors) -> float:
-    """About the share of both texts that they have in common, from anchors that have moved alike."""
+    """About the share of both texts that they have in common, from anchors in the same order."""
     if not one or not other:
         return float(one == other)
     smallest = sorted(one.keys() | other.keys())[:KEPT]
-    moved = [other[value] - one[value] for value in smallest if value in one and value in other]
-    usual = median_low(moved) if moved else 0
-    common = sum(abs(by - usual) <= DRIFT for by in moved)
+    common = common_in_order(*(sorted((value for value in smallest if value in anchors), key=anchors.get)
+                               for anchors in (one, other)))
     return 2 * common / (len(smallest) + common)
 
 

@@ -80,3 +80,27 @@ def test_fingerprints_follow_edits(documents):
     assert len(rows) == 10 and by_id[1].fingerprint == by_id[2].fingerprint and by_id[1].near_next == 1
     assert by_id[4].fingerprint == "" and by_id[4].near_next == 1
     assert syncmers.compare_neighbours(documents.limit(0)).count() == 0
+
+
+def test_likeness_survives_insertions():
+    chance = random.Random(4)
+    words = [str(chance.randrange(10 ** 6)) for _ in range(1000)]
+    added = "a sentence of well over thirty characters that only the copy holds"
+    own = syncmers.fingerprint(" ".join(words))
+    once = " ".join([*words[:500], added, *words[500:]])
+    twice = " ".join([*words[:300], added, *words[300:600], added, *words[600:]])
+    assert syncmers.likeness(own, syncmers.fingerprint(once)) > 0.9
+    assert syncmers.likeness(own, syncmers.fingerprint(twice)) > 0.9
+
+
+def test_longest_common_order(monkeypatch):
+    monkeypatch.setattr(syncmers, "STRIPE", 7)
+    chance = random.Random(6)
+    for _ in range(200):
+        one, other = ([chance.randrange(9) for _ in range(chance.randrange(40))] for _ in range(2))
+        lengths = [0] * (len(other) + 1)
+        for value in one:
+            before = lengths[:]
+            for n, match in enumerate(other):
+                lengths[n + 1] = before[n] + 1 if value == match else max(before[n + 1], lengths[n])
+        assert syncmers.common_in_order(one, other) == lengths[-1]
