@@ -3,9 +3,10 @@
 A stretch of ``K`` characters is chosen as an anchor if the smallest hash among
 its inner stretches of ``S`` characters lies at its first or last place.  That
 depends on the stretch alone, so an edit elsewhere moves anchors but never
-changes which ones are chosen.  A fingerprint keeps the anchors with the smallest
-hashes and their positions; two texts are alike as far as both hold the same
-anchors in the same order, whatever was put in or left out between them.
+changes which ones are chosen.  A fingerprint keeps every anchor with its position,
+about one for eight characters, so that a passage keeps its anchors in a text of any
+length.  Two texts are alike as far as both hold the same anchors in the same order,
+whatever was put in or left out between them.
 
 Null and empty texts have an empty fingerprint, which is alike only to its own
 kind.  A text without any anchor, such as a very short one, is one anchor as a
@@ -28,11 +29,10 @@ from offerlens.llm.common import FACTOR, chunks, mixed, parts_of, texts
 
 S, INNER = 8, 16
 K = S + INNER - 1
-KEPT = 64
-"""Anchors in a fingerprint; likeness is then known to about 0.06."""
 STRIPE = 1 << 13
 """Anchors of one text that are compared with the other text at a time."""
-Anchors = dict[int, int]
+Anchors = tuple[list[int], list[int]]
+"""Positions and hashes in the order of the text."""
 
 
 def all_anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -54,21 +54,16 @@ def all_anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> Anchors:
-    """The anchors with the smallest hashes: hash to first position."""
+    """Every anchor of a text."""
     if not text:
-        return {}
+        return [], []
     at, hashes = all_anchors(text)
-    if len(hashes) > 8 * KEPT:
-        low = hashes <= np.partition(hashes, 4 * KEPT)[4 * KEPT]
-        if len(np.unique(hashes[low])) >= KEPT:
-            at, hashes = at[low], hashes[low]
-    hashes, first = np.unique(hashes, return_index=True)
-    return dict(zip(hashes[:KEPT].tolist(), at[first[:KEPT]].tolist(), strict=True))
+    return at.tolist(), hashes.tolist()
 
 
 def as_string(anchors: Anchors) -> str:
     """``position:hash`` of every anchor in the order of the text."""
-    return ",".join(f"{at}:{value:016x}" for value, at in sorted(anchors.items(), key=lambda item: (item[1], item[0])))
+    return ",".join(map("%d:%016x".__mod__, zip(*anchors, strict=True)))
 
 
 def common_in_order(one: list[int], other: list[int]) -> int:
@@ -78,9 +73,12 @@ def common_in_order(one: list[int], other: list[int]) -> int:
     one addition moves all of a stripe's bits on by an entry of ``other``.  ``grown``
     hands on where the length grew at the end of the stripe before.
     """
+    length = next((n for n, (value, match) in enumerate(zip(one, other, strict=False)) if value != match),
+                  min(len(one), len(other)))
+    one, other = one[length:], other[length:]
     shared = set(one) & set(other)
     one, other = ([value for value in values if value in shared] for values in (one, other))
-    length, grown = 0, bytearray(len(other))
+    grown = bytearray(len(other))
     for start in range(0, len(one), STRIPE):
         places: dict[int, int] = {}
         stripe = one[start:start + STRIPE]
@@ -98,13 +96,11 @@ def common_in_order(one: list[int], other: list[int]) -> int:
 
 
 def likeness(one: Anchors, other: Anchors) -> float:
-    """About the share of both texts that they have in common, from anchors in the same order."""
-    if not one or not other:
-        return float(one == other)
-    smallest = sorted(one.keys() | other.keys())[:KEPT]
-    common = common_in_order(*(sorted((value for value in smallest if value in anchors), key=anchors.get)
-                               for anchors in (one, other)))
-    return 2 * common / (len(smallest) + common)
+    """The share of both texts' anchors that they have in common in the same order."""
+    (_, hashes), (_, others) = one, other
+    if not hashes or not others:
+        return float(hashes == others)
+    return 2 * common_in_order(hashes, others) / (len(hashes) + len(others))
 
 
 def with_second_half(text: str, following: str) -> str:

@@ -93,6 +93,13 @@ def test_likeness_survives_insertions():
     assert syncmers.likeness(own, syncmers.fingerprint(twice)) > 0.9
 
 
+def test_long_texts_keep_the_anchors_of_a_passage():
+    chance = random.Random(8)
+    passage, before, after = (" ".join(str(chance.randrange(10 ** 6)) for _ in range(n)) for n in (45, 9000, 9000))
+    own, whole = (set(syncmers.fingerprint(text)[1]) for text in (passage, f"{before} {passage} {after}"))
+    assert len(own) > 20 and own <= whole
+
+
 def test_longest_common_order(monkeypatch):
     monkeypatch.setattr(syncmers, "STRIPE", 7)
     chance = random.Random(6)
