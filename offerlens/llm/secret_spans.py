@@ -4,7 +4,8 @@ Three patterns find assigned passwords and tokens, access key ids and long
 hexadecimal strings.  The field tags every word as begin, inside or outside of a
 secret from its shape, its neighbours' shapes and names, and features of the file
 as a whole, and so finds secrets that no pattern describes.  It learns from what the
-patterns find in a bounded sample.  Its spans are added where no pattern matched.
+patterns find in a bounded sample.  Its spans are added where they reach beyond what
+the patterns matched.
 
 Decoding is exact.  A word that is outside by more than any transition could make up
 for is outside on the best path, so the Viterbi search only runs between such words.
@@ -166,14 +167,22 @@ def tagged_spans(text: str, tags: np.ndarray) -> list[Span]:
     return [span for span in trimmed if span[1] < span[2]]
 
 
+def reaches_beyond(span: Span, others: list[Span]) -> bool:
+    """Whether a part of the span lies in none of the others, which are given by start."""
+    _, at, stop = span
+    for _, start, end in others:
+        if start <= at < end:
+            at = end
+    return at < stop
+
+
 def all_spans(documents: list[str], votes: Votes | None) -> list[list[Span]]:
-    """Pattern spans, and tagged ones that touch none of them, by start and kind."""
+    """Pattern spans, and tagged ones that reach beyond them, by start and kind."""
     found = [pattern_spans(text) for text in documents]
     if votes is not None:
         for text, spans, scores in zip(documents, found, emissions(votes, documents), strict=True):
-            own = list(spans)
-            spans += [new for new in tagged_spans(text, votes.tagger.tag(scores))
-                      if all(new[2] <= start or end <= new[1] for _, start, end in own)]
+            own = sorted(spans, key=lambda span: span[1])
+            spans += [new for new in tagged_spans(text, votes.tagger.tag(scores)) if reaches_beyond(new, own)]
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
