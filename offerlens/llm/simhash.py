@@ -173,9 +173,12 @@ def near_duplicates(documents: DataFrame, words: int = 4, seed: int = 42, most:
 def one_per_group(documents: DataFrame, words: int = 4, seed: int = 42, most: int = 4) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays.
 
-    Rows without an id can't be told apart and all stay.
+    Rows without an id come last.  Rows that share an id are told apart by a hash of
+    all they hold, so only equal rows share a key.
     """
-    groups = near_duplicates(documents.filter(F.col("doc_id").isNotNull()), words, seed, most)
-    stays = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = documents.join(stays, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(documents.columns).unionByName(documents.filter(F.col("doc_id").isNull()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64(*documents.columns).alias("hash"))
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), words, seed, most)
+    stays = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    keyed = documents.select(key.alias("key"), F.struct(*documents.columns).alias("row"))
+    return keyed.join(stays, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -42,6 +42,14 @@ def test_odd_documents_group(documents):
     assert simhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_rows_with_shared_or_missing_ids(spark):
+    chance = random.Random(7)
+    first, second, third = (" ".join(str(chance.randrange(10 ** 6)) for _ in range(60)) for _ in range(3))
+    rows = [(1, first), (1, second), (1, second), (2, first), (None, third), (None, third), (None, second)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (1, second), (None, third)], key=str)
+
+
 def plainly_kept(rows, window):
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
