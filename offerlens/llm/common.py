@@ -76,9 +76,16 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))
 
 
+SPOTS = 1 << 30
+
+
+def sample_spot(key: str) -> Column:
+    """A number below ``SPOTS`` by a hash of ``key``; a sample takes the rows below a bound."""
+    return F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(SPOTS))
+
+
 def labelled_sample(rows: DataFrame, key: str, rows_wanted: int) -> DataFrame:
     """About ``rows_wanted`` rows, chosen by a hash of ``key``: the same rows on every run."""
     total = rows.select(key).count()
     share = min(1.0, rows_wanted / max(total, 1))
-    spot = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
-    return rows.filter(spot < int(share * (1 << 30)))
+    return rows.filter(sample_spot(key) < int(share * SPOTS))

@@ -23,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.common import chunks, labelled_sample
+from offerlens.llm.common import SPOTS, chunks, sample_spot
 from offerlens.llm.subwords import hashed_subwords
 
 SIZES = (2, 3, 4)
 BUCKETS = 1 << 16
 WIDTH = 16
 SAMPLE_ROWS = 4000
-"""About how many labelled rows the model is trained and calibrated on."""
+"""About how many labelled rows the model is trained and calibrated on, besides those added for rare languages."""
+LANGUAGE_ROWS = 300
+"""About how many rows each language has in the sample at least, or all if it has fewer."""
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -100,10 +102,20 @@ def train(texts: list[str], labels: list[str], passes: int = 6, rate: float = 0.
 
 
 def learn(documents: DataFrame, may_learn: Column, rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Train on a sample of the rows that have a language and for which ``may_learn`` holds."""
+    """Train on a sample of the rows that have a language and for which ``may_learn`` holds.
+
+    Languages keep their shares of the table, but rare ones are drawn more densely.
+    """
     known = documents.filter(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id", "text", "lang")
-    sample = sorted(labelled_sample(known, "doc_id", rows).toLocalIterator(), key=lambda row: (str(row.doc_id), row.text))
+    counts = {row.lang: row["count"] for row in known.groupBy("lang").count().toLocalIterator()}
+    if not counts:
+        return None
+    share = rows / sum(counts.values())
+    bounds = [F.lit(part) for name, count in counts.items()
+              for part in (name, int(min(1.0, max(share, LANGUAGE_ROWS / count)) * SPOTS))]
+    chosen = known.filter(sample_spot("doc_id") < F.create_map(*bounds)[F.col("lang")])
+    sample = sorted(chosen.toLocalIterator(), key=lambda row: (str(row.doc_id), row.text))
     return train([row.text for row in sample], [row.lang for row in sample]) if sample else None
 
 
