@@ -10,7 +10,7 @@ scored again exactly.
 
 Vectors that are null or hold null or non-finite components take no part; a
 shorter vector counts as padded with zeros.  Equal scores go to the smaller id.
-Of rows that share an id, the one with the smallest vector stands for it.
+Rows that share an id are vectors of their own unless they are equal.
 Scores are exact as long as they stay below 2**53.
 """
 
@@ -103,31 +103,35 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     """The ``k`` best of all other vectors for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Every block of queries meets every block of vectors in a task of its own.
+    Each of several different vectors with one id is a query with ranks of its own.
     """
     numbers = durable(vectors.filter(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), is_query.alias("asks"), whole_numbers(F.col(vector)).alias("numbers"))
-        .filter("numbers is not null").groupBy("id").agg(F.min("numbers").alias("numbers"), F.max("asks").alias("asks")))
+        F.col(key).cast("long").alias("id"), is_query.alias("asks"), F.col(vector).alias("vector"))
+        .groupBy("id", "vector").agg(F.max("asks").alias("asks"))
+        .select("id", F.xxhash64("vector").alias("version"), "asks", whole_numbers(F.col("vector")).alias("numbers"))
+        .filter("numbers is not null"))
     rows, queries, width = numbers.agg(F.count("*"), F.count_if("asks"), F.max(F.size("numbers"))).first()
     blocks, turns = math.ceil(rows / BLOCK) or 1, math.ceil(queries / BLOCK) or 1
-    place = F.xxhash64("id")
-    indexed = numbers.select("id", "numbers", F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
+    place = F.xxhash64("id", "version")
+    indexed = numbers.select("id", "version", "numbers", F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
                              F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
-    asked = numbers.filter("asks").select("id", "numbers", F.pmod(place, F.lit(turns)).cast("int").alias("turn"),
+    asked = numbers.filter("asks").select("id", "version", "numbers", F.pmod(place, F.lit(turns)).cast("int").alias("turn"),
                                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def search(table: pa.Table, wanted: pa.Table) -> pa.Table:
         ids, found = table["id"].to_numpy(), []
         if len(ids) and len(wanted):
             index = ImpactIndex(_matrix(table["numbers"], width))
-            rows_of = {value: row for row, value in enumerate(ids.tolist())}
-            for query, numbers in zip(wanted["id"].to_pylist(), _matrix(wanted["numbers"], width), strict=True):
-                at, scores = index.search(numbers, rows_of.get(query), k)
+            rows_of = {own: row for row, own in enumerate(zip(ids.tolist(), table["version"].to_pylist(), strict=True))}
+            queries = zip(wanted["id"].to_pylist(), wanted["version"].to_pylist(), strict=True)
+            for own, numbers in zip(queries, _matrix(wanted["numbers"], width), strict=True):
+                at, scores = index.search(numbers, rows_of.get(own), k)
                 best = np.lexsort((ids[at], -scores))[:k]
-                found.append((np.full(len(best), query), ids[at][best], scores[best]))
-        columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+                found.append((*(np.full(len(best), part) for part in own), ids[at][best], scores[best]))
+        columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 4
+        return pa.table(dict(zip(("query_id", "version", "vec_id", "score"), columns, strict=True)))
 
     cells = indexed.groupBy("block", "turn").cogroup(asked.groupBy("block", "turn"))
-    best = cells.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = cells.applyInArrow(search, "query_id long, version long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -24,6 +24,16 @@ def test_search_equals_all_scores(spark):
     assert topk.nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_vectors_that_share_an_id(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [0.5, 0.25]), (2, [0.25, 0.75])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = topk.nearest(table, F.col("vec_id") == 0, k=2).collect()
+    one, half, quarter = 256 * 256, 128 * 256, 64 * 256
+    assert sorted(map(tuple, found)) == sorted([(0, 1, 1, half), (0, 2, 2, quarter), (0, 1, 2, 3 * quarter), (0, 2, 1, quarter)])
+    found = topk.nearest(table, F.col("vec_id") == 1, k=3).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0, half), (1, 2, 2, 5 * one // 16), (1, 3, 0, quarter)]
+
+
 def leaf_budgets(spark, supply, weights, total):
     rows = [((d, lang, s), tokens) for (d, lang, s), tokens in supply.items()]
     table = spark.createDataFrame(rows, "leaf struct<domain:string,language:string,source:string>, supply long")
