@@ -8,8 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import bpe, language, mixture, repeats, secret_spans, simhash, syncmers, token_counts, topk, toxicity
+from offerlens.llm import (bpe, codebooks, language, mixture, ranked_search, repeats, secret_spans, simhash, syncmers,
+                           token_counts, token_files, topk, toxicity)
 from offerlens.llm.common import held_out
+from offerlens.session import new_folder
 from offerlens.sources.tables import read_table
 
 CRAWL = "src0"
@@ -96,3 +98,23 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     weights = toxicity.learn(documents, labels, ~held_out(F.col("doc_id")))
     scored = toxicity.score(documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), weights)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight-part codes of every vector, with the error they leave and a digest of the codebooks."""
+    coded, books = codebooks.compress(read_table(spark, sf_dir, "embeddings"))
+    return codebooks.with_label_errors(coded).select(F.col("id").alias("vec_id"), "code", "error", "label_error",
+                                                     F.lit(codebooks.digest(books)).alias("codebooks_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Where every document's token ids lie in the files written to ``target``, and a checksum of them as read back."""
+    target = target or new_folder(spark, "token-ids")
+    token_files.write_ids(read_table(spark, sf_dir, "documents"), target, vocabulary(name="word_bpe_49k.json"), end=2)
+    return token_files.read_ids(spark, target).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that fit the text of each benchmark item best."""
+    return ranked_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=50)
