@@ -119,6 +119,10 @@ def compressed(ids: np.ndarray) -> Grammar:
             break
         kind = np.minimum(np.searchsorted(kinds, pairs), len(kinds) - 1)
         weight = np.pad(np.where(kinds[kind] == pairs, counts[kind], 0), 1)
+        again = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+        if len(again):  # in a run of one id, every second pair is left out
+            begins = np.maximum.accumulate(np.where(np.diff(again, prepend=-1) > 1, again, 0))
+            weight[again[(again - begins) % 2 == 0] + 1] = 0
         at = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
         used = np.bincount(kind[at], minlength=len(kinds)) >= LEAST // 2
         at = at[used[kind[at]]]
