@@ -1,10 +1,11 @@
 """Per-dialect normalization of listing records into the common offer schema.
 
-Each dialect reader turns contract-valid records into the same set of parsed
-field columns plus ``grammar``, the first field whose text the rules cannot
-read (NULL when the record parses).  ``conform`` casts parsed rows to the
-18-column offer schema.  All readers are projections over the exploded
-records, so one scan of the pages feeds every stage.
+Each dialect reader turns records into the same set of parsed field columns plus
+``refusal``: the stage that refuses the record or its whole page and the reason
+(NULL when the record parses).  A page without records keeps one row without
+position.  So offers, refused rows and the pages that were read all come from one
+pass over the pages of each dialect.  ``conform`` casts parsed rows to the
+18-column offer schema.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from offerlens.functions import cpu, disks, hardware
 from offerlens.functions.keys import config_id
 from offerlens.functions.text import blank_to_null, keep_rows, num_or_null, replace, strip, token
 from offerlens.operators.validate import record_errors
-from offerlens.sources.html_cards import extract_html_cards
-from offerlens.sources.pages import exploded_records, utc_day
+from offerlens.sources.html_cards import page_cards
+from offerlens.sources.pages import page_records, utc_day
 
+PAGE_KEYS = ["page_id", "provider", "dialect", "region", "page_no", "fetched_at"]
 FIELD_COLUMNS = [
-    "page_id", "pos", "provider", "dialect", "fetched_at",
+    *PAGE_KEYS, "pos",
     "cpu_name", "cpu_count", "cpu_model_1", "cpu_model_2", "cpu_gen", "model_ok",
     "hdd_size", "ssd_size", "nvme_size", "disk_ok", "gpu_text",
-    "gpu", "gpu_count", "cores", "frequency", "ram", "ram_type", "price", "datacenter", "grammar",
+    "gpu", "gpu_count", "cores", "frequency", "ram", "ram_type", "price", "datacenter", "refusal",
 ]
 # Order in which failing fields are reported.
 GRAMMAR_STEPS = ["cpu_count", "cpu_name", "disks", "gpu", "ram", "cores_frequency", "price"]
@@ -39,8 +41,7 @@ def _get(path: str, kind: str = "string") -> Column:
 
 
 def _keys() -> list[Column]:
-    return [F.col("page_id"), F.col("pos").cast("int").alias("pos"), F.col("provider"),
-            F.col("dialect"), F.col("fetched_at")]
+    return [*map(F.col, PAGE_KEYS), F.col("pos").cast("int").alias("pos"), F.col("refusal")]
 
 
 def _grammar(oks: dict[str, str]) -> Column:
@@ -54,14 +55,20 @@ def _grammar(oks: dict[str, str]) -> Column:
     return expr
 
 
+def _refused(stage: str, reason: Column) -> Column:
+    """The stage and the reason of a refusal, NULL without a reason."""
+    return F.when(reason.isNotNull(), F.struct(F.lit(stage).alias("stage"), reason.alias("reason")))
+
+
 def _finish(df: DataFrame, oks: dict[str, str]) -> DataFrame:
-    df = df.withColumn("grammar", _grammar(oks))
+    unread = F.when(F.col("pos").isNotNull(), _grammar(oks))
+    df = df.withColumn("refusal", F.coalesce("refusal", _refused("grammar", unread)))
     return df.select(*FIELD_COLUMNS)
 
 
 def _records(pages: DataFrame, dialect: str) -> DataFrame:
-    recs = exploded_records(pages.where(F.col("dialect") == dialect))
-    return recs.withColumn("errors", record_errors(F.col("rec"), dialect))
+    recs = page_records(pages.where(F.col("dialect") == dialect))
+    return recs.withColumn("errors", F.when(F.col("pos").isNotNull(), record_errors(F.col("rec"), dialect)))
 
 
 def _json_common() -> list[Column]:
@@ -207,23 +214,32 @@ READERS = {"flat": flat_fields, "base": base_fields, "sale": sale_fields}
 
 
 def json_records(pages: DataFrame, dialects=("flat", "base", "sale")) -> DataFrame:
-    """Exploded JSON records of the given dialects with their contract errors."""
-    return reduce(DataFrame.unionByName, [_records(pages, d) for d in dialects])
+    """The JSON records of the given dialects with their contract errors."""
+    recs = reduce(DataFrame.unionByName, [_records(pages, d) for d in dialects])
+    return keep_rows(recs.withColumn("_record", F.col("pos").isNotNull()), "_record")
 
 
-def parsed_fields(pages: DataFrame, mode: str = "reference",
+def page_outcomes(pages: DataFrame, mode: str = "reference",
                   dialects=("flat", "base", "sale", "html")) -> DataFrame:
-    """Parsed fields of every contract-valid record of the given dialects."""
+    """What became of every page and record of the given dialects: parsed fields, or a refusal."""
     frames = []
     for d in dialects:
+        page = _refused("envelope", F.col("page_refusal"))
         if d == "html":
-            frames.append(html_fields(extract_html_cards(pages), mode))
+            frames.append(html_fields(page_cards(pages).withColumn("refusal", page), mode))
         else:
-            recs = _records(pages, d).withColumn("_valid", F.size("errors") == 0)
-            frames.append(READERS[d](keep_rows(recs, "_valid").drop("_valid"), mode))
+            contract = _refused("contract", F.get(F.col("errors"), 0))
+            frames.append(READERS[d](_records(pages, d).withColumn("refusal", F.coalesce(page, contract)), mode))
     return reduce(DataFrame.unionByName, frames)
 
 
+def parsed_fields(pages: DataFrame, mode: str = "reference",
+                  dialects=("flat", "base", "sale", "html")) -> DataFrame:
+    """Parsed fields of every contract-valid record of the given dialects."""
+    known = F.coalesce(F.col("refusal.stage") == "grammar", F.lit(True)) & F.col("pos").isNotNull()
+    return keep_rows(page_outcomes(pages, mode, dialects).withColumn("_known", known), "_known").drop("_known")
+
+
 def conform(fields: DataFrame, keep=("page_id", "pos")) -> DataFrame:
     """Cast parsed rows to the 18 offer columns (sizes truncated to whole GB)."""
     typed = {
@@ -241,19 +257,19 @@ def conform(fields: DataFrame, keep=("page_id", "pos")) -> DataFrame:
     return staged.select(*keep, config_id().alias("id_config"), *schemas.KEY_COLUMNS, "price", "date")
 
 
-def readable_offers(fields: DataFrame) -> DataFrame:
-    """Offer rows of the parsed records that pass the grammar."""
-    return conform(keep_rows(fields.withColumn("_parsed", F.col("grammar").isNull()), "_parsed").drop("_parsed"))
+def readable_offers(outcomes: DataFrame, keep=("page_id", "pos")) -> DataFrame:
+    """Offer rows of the records that nothing refuses."""
+    parsed = outcomes.withColumn("_parsed", F.col("refusal").isNull() & F.col("pos").isNotNull())
+    return conform(keep_rows(parsed, "_parsed").drop("_parsed"), keep)
 
 
 def normalized_offers(pages: DataFrame, mode: str = "reference",
                       dialects=("flat", "base", "sale", "html")) -> DataFrame:
     """Offer rows of the records that pass both the contract and the grammar."""
-    return readable_offers(parsed_fields(pages, mode, dialects))
+    return readable_offers(page_outcomes(pages, mode, dialects))
 
 
 def union_pages(pages: DataFrame, provider: str = "brevik", mode: str = "reference") -> DataFrame:
     """All regional (base) and sale pages of one provider as one offer set."""
     mine = pages.where(F.lower(F.trim("provider")) == provider)
-    fields = parsed_fields(mine, mode, ("base", "sale")).withColumn("_parsed", F.col("grammar").isNull())
-    return conform(keep_rows(fields, "_parsed").drop("_parsed"), keep=("page_id", "pos", "dialect"))
+    return readable_offers(page_outcomes(mine, mode, ("base", "sale")), keep=("page_id", "pos", "dialect"))

@@ -15,7 +15,7 @@ from offerlens import schemas
 from offerlens.operators import catalog, feeds, history, matching, plan_feed, trends
 from offerlens.operators import listing_changes as changes
 from offerlens.plans import compare, ingest, load, position, repair
-from offerlens.session import new_folder, tune_session
+from offerlens.session import new_folder, tune_session, written_once
 from offerlens.sources import html_cards, pages as pages_src, tables
 
 AS_OF = compare.DEFAULT_AS_OF
@@ -186,8 +186,17 @@ def strict_ingest(spark, data_dir):
     return ingest.strict_ingest(_pages(spark, data_dir))
 
 
+def _outcomes(spark, data_dir):
+    return written_once(feeds.page_outcomes(_pages(spark, data_dir)))
+
+
 def listing_changes(spark, data_dir):
-    return changes.listing_changes(_pages(spark, data_dir), _ingested(spark, data_dir))
+    return changes.listing_changes(_outcomes(spark, data_dir))
+
+
+def listing_lifetimes(spark, data_dir):
+    """When each competitor configuration was on offer, gaps included."""
+    return changes.listing_lifetimes(_outcomes(spark, data_dir))
 
 
 def new_provider_feed(spark, data_dir):

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import html.parser
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerlens.sources.pages import clean_provider
+
 CLASS_PREFIX = "b-dedicated-servers-list-item__"
 CARD_CLASS = CLASS_PREFIX + "content"
 # Output field -> (tag, class suffix, take inner markup instead of text).
@@ -35,7 +38,10 @@ CARD_SCHEMA = T.StructType([
     T.StructField("pos", T.IntegerType()),
     T.StructField("provider", T.StringType()),
     T.StructField("dialect", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("page_no", T.IntegerType()),
     T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("page_refusal", T.StringType()),
     *[T.StructField(name, T.StringType()) for name in CARD_FIELDS],
 ])
 
@@ -46,10 +52,7 @@ class _CardParser(html.parser.HTMLParser):
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
         self.source = source
-        self.line_starts = [0]
-        for i, ch in enumerate(source):
-            if ch == "\n":
-                self.line_starts.append(i + 1)
+        self.line_starts = [0, *accumulate(len(line) + 1 for line in source.split("\n"))]
         self.stack: list[str] = []
         self.cards: list[dict] = []
         self.card_depth: int | None = None
@@ -136,18 +139,26 @@ def _cards_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     names = [f.name for f in CARD_SCHEMA.fields]
     for batch in batches:
         rows = []
-        for page_id, provider, dialect, fetched_at, body in zip(
-                batch["page_id"], batch["provider"], batch["dialect"], batch["fetched_at"], batch["body"]):
-            for pos, card in enumerate(parse_cards(body)):
-                rows.append({"page_id": page_id, "pos": pos, "provider": provider, "dialect": dialect,
-                             "fetched_at": fetched_at, **card})
-        yield pd.DataFrame(rows, columns=names)
+        for page in batch.to_dict("records"):
+            body = page.pop("body")
+            cards = parse_cards(body) if body else []
+            rows += [{**page, "pos": pos, **card} for pos, card in enumerate(cards)] or [page]
+        yield pd.DataFrame(rows, columns=names).astype({"pos": "Int32", "page_no": "Int32"})
+
+
+def page_cards(pages: DataFrame) -> DataFrame:
+    """Every server card of the HTML pages, and one row without position for each page that has none.
+
+    ``page_refusal`` says why a page can't be read, NULL if it can.
+    """
+    fetched = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    html_pages = pages.where(F.col("dialect") == "html").select(
+        "page_id", clean_provider(F.col("provider")).alias("provider"), "dialect", "region", "page_no", "fetched_at",
+        F.when(~F.coalesce(fetched, F.lit(False)), "fetch_failed").alias("page_refusal"), F.when(fetched, F.col("body")).alias("body"))
+    return html_pages.mapInPandas(_cards_of_batches, CARD_SCHEMA)
 
 
 def extract_html_cards(pages: DataFrame) -> DataFrame:
     """One row per server card of every successfully fetched HTML page."""
-    html_pages = pages.where((F.col("dialect") == "html") & (F.col("http_status") == 200)
-                             & F.col("body").isNotNull())
-    html_pages = html_pages.select("page_id", F.lower(F.trim("provider")).alias("provider"),
-                                   "dialect", "fetched_at", "body")
-    return html_pages.mapInPandas(_cards_of_batches, CARD_SCHEMA)
+    return page_cards(pages).where(F.col("pos").isNotNull()).select(
+        "page_id", "pos", "provider", "dialect", "fetched_at", *CARD_FIELDS)

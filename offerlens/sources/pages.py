@@ -116,6 +116,16 @@ def exploded_records(pages: DataFrame) -> DataFrame:
         F.posexplode("records").alias("pos", "rec"))
 
 
+def page_records(pages: DataFrame) -> DataFrame:
+    """Every record of the JSON pages, and one row without record for each page that has none.
+
+    ``page_refusal`` says why a page can't be read, NULL if it can.
+    """
+    return envelope_checks(pages).select(
+        "page_id", clean_provider(F.col("provider")).alias("provider"), "dialect", "region", "page_no", "fetched_at",
+        F.col("reason").alias("page_refusal"), F.posexplode_outer("records").alias("pos", "rec"))
+
+
 def explode_json_feed(pages: DataFrame) -> DataFrame:
     """One row per record with the record as JSON text."""
     return exploded_records(pages).select(
