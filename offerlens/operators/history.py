@@ -85,9 +85,15 @@ def in_lookback(prices: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFram
     return prices.where(F.col("date").between(F.date_sub(end, days), end))
 
 
+def is_price(price: Column) -> Column:
+    """Whether a price is positive and finite."""
+    return (price > 0) & (price < float("inf"))
+
+
 def latest_key(date: Column, price: Column) -> Column:
-    """Sort key whose maximum is the latest row, then non-NULL, then lowest price."""
-    return F.struct(date.alias("d"), price.isNotNull().alias("known"), (-price).alias("neg_price"))
+    """Sort key whose maximum is the latest row, then non-NULL, then lowest price (NaN is above all others)."""
+    return F.struct(date.alias("d"), price.isNotNull().alias("known"), (~F.isnan(price)).alias("real"),
+                    (-price).alias("neg_price"))
 
 
 def recent_offers(configs: DataFrame, prices: DataFrame, as_of, provider: str | None = None,

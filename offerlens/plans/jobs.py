@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
-from offerlens.operators import catalog, feeds, history, matching, plan_feed, trends
+from offerlens.operators import catalog, feeds, history, matching, nearest, plan_feed, trends, value
 from offerlens.operators import listing_changes as changes
-from offerlens.plans import compare, ingest, load, position, repair
+from offerlens.plans import compare, ingest, load, position, refresh, repair
 from offerlens.session import new_folder, tune_session, written_once
 from offerlens.sources import html_cards, pages as pages_src, tables
 
@@ -65,6 +65,11 @@ def _analogs(spark, data_dir):
     return _t(spark, data_dir, "gpu_analogs")
 
 
+def _both_sides(spark, data_dir, as_of=AS_OF):
+    """The own catalog and the current offers, read once for jobs that use both in many places."""
+    return written_once(_own(spark, data_dir)), written_once(_current(spark, data_dir, as_of))
+
+
 # --- sources and validation --------------------------------------------------
 
 def validate_envelopes(spark, data_dir):
@@ -263,6 +268,21 @@ def provider_price_index(spark, data_dir):
     return trends.provider_price_index(_configs(spark, data_dir), _prices(spark, data_dir))
 
 
+def cheapest_provider_over_time(spark, data_dir, as_of=AS_OF):
+    """For each server specification, which competitor was the cheapest, and over which days."""
+    return trends.cheapest_provider_over_time(_configs(spark, data_dir), _prices(spark, data_dir), as_of)
+
+
+def offer_frontier(spark, data_dir, as_of=AS_OF):
+    """Current offers that no comparable offer beats on price and hardware at once."""
+    return value.offer_frontier(_current(spark, data_dir, as_of))
+
+
+def hedonic_price_gap(spark, data_dir, as_of=AS_OF):
+    """Current offers priced above or below what their hardware suggests."""
+    return value.hedonic_price_gap(_current(spark, data_dir, as_of))
+
+
 def orphan_prices(spark, data_dir):
     return history.orphan_prices(_prices(spark, data_dir), _configs(spark, data_dir))
 
@@ -430,17 +450,31 @@ def compare_catalogs_corrected(spark, data_dir):
                                     _analogs(spark, data_dir), AS_OF, "corrected")
 
 
-def unmatched_own_configs(spark, data_dir):
+def refresh_matches(spark, data_dir, as_of=AS_OF, target=None):
+    """Write the stored matches anew as they are found now, and tell which pairs are new, stale, kept or changed."""
+    own, offers = _both_sides(spark, data_dir, as_of)
+    found = compare.found_pairs(own, own, offers, _analogs(spark, data_dir))
+    return refresh.refresh_matches(found, tables.read_matches(spark, data_dir), target or new_folder(spark, "matches"))
+
+
+def unmatched_own_configs(spark, data_dir, as_of=AS_OF):
+    own, offers = _both_sides(spark, data_dir, as_of)
+    return compare.unmatched_own_configs(own, offers, _configs(spark, data_dir).select("provider"), _analogs(spark, data_dir))
+
+
+def closest_offers_by_distance(spark, data_dir, as_of=AS_OF, k=5):
+    """For own products without any match at a provider, that provider's ``k`` offers nearest in hardware."""
+    own, offers = _both_sides(spark, data_dir, as_of)
     providers = _configs(spark, data_dir).select("provider")
-    return compare.unmatched_own_configs(_own(spark, data_dir), _current(spark, data_dir), providers,
-                                         _analogs(spark, data_dir))
+    unmatched = written_once(compare.unmatched_own_configs(own, offers, providers, _analogs(spark, data_dir)))
+    return nearest.closest_offers(unmatched, own, offers, k)
 
 
 def own_price_position(spark, data_dir):
-    return position.own_price_position(_own(spark, data_dir), _current(spark, data_dir), _analogs(spark, data_dir))
+    own, offers = _both_sides(spark, data_dir)
+    return position.own_price_position(own, offers, _analogs(spark, data_dir))
 
 
 def provider_coverage(spark, data_dir):
-    providers = _configs(spark, data_dir).select("provider")
-    return position.provider_coverage(_own(spark, data_dir), _current(spark, data_dir), providers,
-                                      _analogs(spark, data_dir))
+    own, offers = _both_sides(spark, data_dir)
+    return position.provider_coverage(own, offers, _configs(spark, data_dir).select("provider"), _analogs(spark, data_dir))

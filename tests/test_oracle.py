@@ -24,6 +24,7 @@ CASES = [
     (jobs.validate_envelopes, pages.PAGE_ENVELOPES_SQL),
     (jobs.price_changes, trends.PRICE_CHANGES_SQL),
     (jobs.provider_price_index, trends.PRICE_INDEX_SQL),
+    (jobs.cheapest_provider_over_time, trends.CHEAPEST_PROVIDER_SQL),
     (jobs.repair_store, repair.REPAIRED_PRICES_SQL),
 ]
 TABLES = ["feed_pages", "own_servers", "own_states", "offer_configs", "offer_prices", "pair_matches", "gpu_analogs"]
