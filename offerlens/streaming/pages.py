@@ -65,10 +65,10 @@ def start_latest_pages(spark: SparkSession, landing: str, output: str, checkpoin
 
 
 def read_latest_pages(spark: SparkSession, output: str) -> DataFrame:
-    """The slot table written by the newest micro-batch."""
+    """The slot table written by the newest micro-batch; those of earlier batches are not read."""
     written = spark.read.parquet(output)
-    newest = written.agg(F.max("batch_id").alias("batch_id"))
-    return written.join(newest, "batch_id", "left_semi").select(*SLOT, "page_id", "fetched_at")
+    newest = written.agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("batch_id") == newest).select(*SLOT, "page_id", "fetched_at")
 
 
 # --- continuous ingest ---------------------------------------------------------

@@ -40,6 +40,13 @@ def test_current_offer_takes_latest_day_lowest_price(spark):
     assert [(r.id_config, r.price, r.date) for r in rows] == [("a", 6.0, D)]
 
 
+def test_a_real_price_comes_before_nan(spark):
+    prices = price_rows(spark, [("a", float("nan"), D), ("a", 5.0, D), ("b", None, D), ("b", float("nan"), D)])
+    found = {r.id_config: str(r.price) for r in history.latest_offer(prices).collect()}
+    assert found == {"a": "5.0", "b": "nan"}
+    assert history.current_offers(config_rows(spark, ["a"]), prices, "2024-12-15").first().price == 5.0
+
+
 def test_latest_offer_keeps_orphans_and_counts_repeats(spark):
     prices = price_rows(spark, [("a", None, D), ("a", None, D), ("b", 2.0, D), ("b", 1.0, D - dt.timedelta(days=1))])
     got = {r.id_config: (r.date, r.price, r.n_obs) for r in history.latest_offer(prices).collect()}

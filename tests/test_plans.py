@@ -54,6 +54,25 @@ def test_new_pairs_build_each_matcher_once(spark, sf):
     assert plan.count("FileScan") == plan.count("pair_matches.parquet")
 
 
+@pytest.mark.parametrize("runner", [jobs.ingest_offers, jobs.ingest_rejects])
+def test_pages_of_each_dialect_are_scanned_once(spark, sf, runner):
+    plan = plan_text(runner(spark, sf))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "body" in line]
+    assert sorted(line.split("EqualTo(dialect,")[1].split(")")[0] for line in scans) == ["base", "flat", "html", "sale"]
+
+
+def test_page_histories_read_written_outcomes(spark, sf):
+    for runner in (jobs.listing_changes, jobs.listing_lifetimes):
+        assert "FileScan" not in plan_text(runner(spark, sf))
+    scans = [line for line in plan_text(jobs.strict_ingest(spark, sf)).splitlines() if "FileScan" in line]
+    assert scans and not any("body" in line for line in scans)
+
+
+def test_catalog_and_offers_are_read_once(spark, sf):
+    for runner in (jobs.own_price_position, jobs.provider_coverage, jobs.unmatched_own_configs):
+        assert plan_text(runner(spark, sf)).count("FileScan") <= 10
+
+
 def test_loading_parses_no_page_twice(spark, sf):
     plan = plan_text(jobs.load_offers(spark, sf))
     assert "feed_pages" not in plan and "Scan ExistingRDD" in plan
