@@ -16,13 +16,13 @@ whole.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.common import FACTOR, chunks, mixed, parts_of, texts
@@ -31,6 +31,8 @@ S, INNER = 8, 16
 K = S + INNER - 1
 STRIPE = 1 << 13
 """Anchors of one text that are compared with the other text at a time."""
+PAIRS = 16
+"""Pairs of equal anchors for each anchor of two texts up to which pairs are looked at one by one."""
 Anchors = tuple[list[int], list[int]]
 """Positions and hashes in the order of the text."""
 
@@ -66,19 +68,45 @@ def as_string(anchors: Anchors) -> str:
     return ",".join(map("%d:%016x".__mod__, zip(*anchors, strict=True)))
 
 
+def shared_start(one: list[int], other: list[int]) -> int:
+    """How many leading entries both lists have in common."""
+    shorter = min(len(one), len(other))
+    return next((n for n, (value, match) in enumerate(zip(one, other, strict=False)) if value != match), shorter)
+
+
 def common_in_order(one: list[int], other: list[int]) -> int:
     """The length of the longest sequence that both lists hold in order, with gaps.
 
+    What both begin and end with counts as a whole.  Between that, the longest chain of
+    equal entries is sought entry by entry, or by stripes where entries repeat so often that
+    the single pairs would be too many.
+    """
+    length = shared_start(one, other)
+    one, other = one[length:], other[length:]
+    ending = shared_start(one[::-1], other[::-1])
+    one, other = one[:len(one) - ending], other[:len(other) - ending]
+    places: dict[int, list[int]] = {value: [] for value in set(one) & set(other)}
+    one, other = ([value for value in values if value in places] for values in (one, other))
+    for n in range(len(one) - 1, -1, -1):
+        places[one[n]].append(n)
+    if sum(len(places[value]) for value in other) > PAIRS * (len(one) + len(other)):
+        return length + ending + _chain_by_stripes(one, other)
+    ends: list[int] = []
+    for value in other:
+        for place in places[value]:
+            at = bisect_left(ends, place)
+            ends[at:at + 1] = [place]
+    return length + ending + len(ends)
+
+
+def _chain_by_stripes(one: list[int], other: list[int]) -> int:
+    """The longest common chain, worked out for a stripe of ``one`` at a time.
+
     Bit ``n`` of ``level`` is clear where the length grows with entry ``n`` of ``one``;
     one addition moves all of a stripe's bits on by an entry of ``other``.  ``grown``
     hands on where the length grew at the end of the stripe before.
     """
-    length = next((n for n, (value, match) in enumerate(zip(one, other, strict=False)) if value != match),
-                  min(len(one), len(other)))
-    one, other = one[length:], other[length:]
-    shared = set(one) & set(other)
-    one, other = ([value for value in values if value in shared] for values in (one, other))
-    grown = bytearray(len(other))
+    grown, length = bytearray(len(other)), 0
     for start in range(0, len(one), STRIPE):
         places: dict[int, int] = {}
         stripe = one[start:start + STRIPE]
@@ -127,51 +155,52 @@ def _results(found: list[tuple]) -> pa.RecordBatch:
                                       names=[part.split()[0] for part in RESULT.split(", ")])
 
 
-def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int | None, str]]:
-    return zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True)
+def _range_of(ids: Column, starts: list[int], first: int = 0) -> Column:
+    """The number of the range that an id lies in, found by halving the list of their starts."""
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    return F.when(ids >= starts[middle], _range_of(ids, starts[middle + 1:], first + middle + 1)).otherwise(
+        _range_of(ids, starts[:middle], first))
+
+
+def with_following(documents: DataFrame) -> DataFrame:
+    """The documents in ranges of ascending ids, each range ending with a copy of the document that follows it.
+
+    So every document stands beside its next one in a single shuffle, whatever Spark runs
+    twice.  ``guest`` marks the copies; the last range ends with the first document of all.
+    """
+    ids, ranges = documents.select("doc_id"), parts_of(documents.sparkSession)
+    shares = [n / ranges for n in range(1, ranges)] or [0.5]
+    about, unnamed = ids.agg(F.percentile_approx("doc_id", shares, 100 * ranges), F.count_if(F.col("doc_id").isNull())).first()
+    ranged = ids.dropna().withColumn("range", _range_of(F.col("doc_id"), sorted(set(about or []))))
+    firsts = sorted(first for _, first in ranged.groupBy("range").agg(F.min("doc_id")).collect())
+    number = _range_of(F.col("doc_id"), firsts[1:])
+    very_first = F.col("doc_id").isNull() if unnamed or not firsts else F.col("doc_id") == firsts[0]
+    before = F.when(very_first, F.lit(max(len(firsts) - 1, 0))).when(F.col("doc_id").isin(firsts[1:]), number - 1)
+    places = F.array_compact(F.array(F.struct(number.alias("part"), F.lit(False).alias("guest")),
+                                     F.when(before.isNotNull(), F.struct(before.alias("part"), F.lit(True).alias("guest")))))
+    order = ["part", "guest", "doc_id", "text"]
+    return documents.select("doc_id", "text", F.inline(places)).repartitionByRange(ranges, "part").sortWithinPartitions(*order)
 
 
 def compare_neighbours(documents: DataFrame) -> DataFrame:
     """Fingerprint every text, its edited text and compare it with both that and the next document's.
 
     The next document follows in ascending ``doc_id`` (rows without one come
-    first, equal ids in the order of their texts), and the first one follows the
-    last.  Texts are shuffled once, by ranges of ids.  The last text of a range
-    meets the first one of the next in a table of two rows per range.
+    first, equal ids in the order of their texts), and the first one follows the last.
     """
-    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in chunks(batches):
             found = []
-            for doc_id, text in _documents(batch):
+            for doc_id, text, guest in zip(batch.column("doc_id").to_pylist(), texts(batch), batch.column("guest").to_pylist(), strict=True):
+                if guest and not before:
+                    continue
                 here = (doc_id, text, fingerprint(text))
                 if before:
                     found.append(_compared(*before, *here[1:]))
-                before = here
+                before = None if guest else here
             yield _results(found)
 
-    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
-        for batch in batches:
-            if batch.num_rows:
-                first = first or next(_documents(batch))
-                last = next(_documents(batch.slice(batch.num_rows - 1)))
-        if first:
-            part = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * 2, pa.int32()), pa.array([0, 1], pa.int32()),
-                 pa.array([first[0], last[0]], pa.int64()), pa.array([first[1], last[1]], pa.string())],
-                names=["part", "place", "doc_id", "text"])
-
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            yield _results([_compared(doc_id, text, fingerprint(text), following, fingerprint(following))
-                            for (doc_id, text), following in zip(_documents(batch), texts(batch, "following"), strict=True)])
-
-    ranges = parts_of(documents.sparkSession)
-    ordered = documents.select("doc_id", "text").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "text")
-    order = Window.orderBy("part", "place")
-    following = F.coalesce(F.lead("text").over(order), F.first("text").over(order))
-    edges = ordered.mapInArrow(ends, "part int, place int, doc_id long, text string").withColumn("following", following)
-    return ordered.mapInArrow(inside, RESULT).union(
-        edges.filter("place = 1").select("doc_id", "text", "following").mapInArrow(across, RESULT))
+    return with_following(documents).mapInArrow(run, RESULT)

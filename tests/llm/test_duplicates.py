@@ -1,9 +1,12 @@
 """Near-duplicate groups, repeated passages and fingerprints against plain versions."""
 
+import hashlib
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from offerlens.llm import repeats, simhash, syncmers
 from offerlens.llm.components import components
@@ -108,8 +111,41 @@ def test_long_texts_keep_the_anchors_of_a_passage():
     assert len(own) > 20 and own <= whole
 
 
-def test_longest_common_order(monkeypatch):
+def test_long_near_equal_texts_compare_in_seconds():
+    chance = random.Random(2)
+    text = " ".join(str(chance.randrange(10 ** 9)) for _ in range(1_000_000))
+    places = sorted(chance.sample(range(len(text)), 20))
+    edited = "".join(text[start:end] + "a few other words " for start, end in zip([0, *places], [*places, None], strict=True))
+    own, changed = syncmers.fingerprint(text), syncmers.fingerprint(edited)
+    start = time.perf_counter()
+    assert syncmers.likeness(own, changed) > 0.999
+    assert time.perf_counter() - start < 20
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_every_document_meets_its_next_one(spark, reuse):
+    chance = random.Random(3)
+    rows = [(n * n - 50, f"{n} " * chance.randrange(1, 60)) for n in range(2000)] + [(-50, "again"), (None, "b"), (None, "a")]
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    edited = lambda text, following: hashlib.sha256(syncmers.with_second_half(text, following).encode()).hexdigest()
+    expected = sorted((str(doc_id), len(text), edited(text, following))
+                      for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+        found = syncmers.compare_neighbours(table).collect()
+        single = syncmers.compare_neighbours(table.where("text = 'b'")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert sorted((str(row.doc_id), row.n_chars, row.edited_sha256) for row in found) == expected
+    assert single.near_next == 1
+
+
+@pytest.mark.parametrize("pairs", [0, 100])
+def test_longest_common_order(monkeypatch, pairs):
     monkeypatch.setattr(syncmers, "STRIPE", 7)
+    monkeypatch.setattr(syncmers, "PAIRS", pairs)
     chance = random.Random(6)
     for _ in range(200):
         one, other = ([chance.randrange(9) for _ in range(chance.randrange(40))] for _ in range(2))
