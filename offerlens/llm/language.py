@@ -13,13 +13,13 @@ score 0, and only those without a letter are rejected.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ SAMPLE_ROWS = 4000
 """About how many labelled rows the model is trained and calibrated on, besides those added for rare languages."""
 LANGUAGE_ROWS = 300
 """About how many rows each language has in the sample at least, or all if it has fewer."""
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 

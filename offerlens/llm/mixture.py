@@ -113,7 +113,7 @@ def sized(side: DataFrame) -> DataFrame:
 
 def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
         share: float = 1.0, epochs: int = 2, seed: int = 7, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The chosen documents, once for every epoch that takes them, with all their columns and ``mix_epoch``.
+    """The chosen documents, once for every epoch that takes them, with all their columns and a new ``mix_epoch``.
 
     ``levels`` gives the column of each level of the tree, ``weights`` the weights
     by name (``*`` for all others, 1 if absent), and ``share`` the size of the
@@ -122,7 +122,8 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[str
     leaf = F.struct(*(levels[level].cast("string").alias(level) for level in LEVELS))
     facts = durable(documents.select(leaf.alias("leaf"), F.col(key).alias("key"), tokens_of(F.col(text)).alias("tokens")))
     plan = durable(limits(facts, weights, share, epochs, seed))
-    rows = documents.select(F.struct("*").alias("row"), leaf.alias("leaf"), F.col(key).alias("key"),
+    kept = documents.drop("mix_epoch").columns
+    rows = documents.select(F.struct(*kept).alias("row"), leaf.alias("leaf"), F.col(key).alias("key"),
                             tokens_of(F.col(text)).alias("tokens"))
     more = _place(seed, F.col("passes"), F.col("key"), F.col("tokens")) <= F.col("last_place")
     copies = F.col("passes") + F.coalesce(more, F.lit(False)).cast("int")

@@ -3,9 +3,11 @@
 Three patterns find assigned passwords and tokens, access key ids and long
 hexadecimal strings.  The field tags every word as begin, inside or outside of a
 secret from its shape, its neighbours' shapes and names, and features of the file
-as a whole, and so finds secrets that no pattern describes.  It learns from what the
-patterns find in a bounded sample.  Its spans are added where they reach beyond what
-the patterns matched.
+as a whole, and so finds secrets that no pattern describes.  It learns from a bounded
+sample of texts, from what the patterns find there and from made-up secrets and harmless
+look-alikes of many forms that are put between the words.  Half of these have a name
+that means nothing, so that the tagger goes by what a secret looks like.  Its spans are
+added where they reach beyond what the patterns matched.
 
 Decoding is exact.  A word that is outside by more than any transition could make up
 for is outside on the best path, so the Viterbi search only runs between such words.
@@ -15,7 +17,9 @@ Null and empty texts have no secrets.
 
 from __future__ import annotations
 
+import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -38,6 +42,10 @@ ASSIGNED = 8
 BEGIN, INSIDE, OUTSIDE = range(3)
 SAMPLE_ROWS = 20_000
 """About how many rows are searched by the patterns for examples to learn from."""
+OTHER_ROWS = 400
+"""About how many further rows made-up examples are put into."""
+LONGEST = 50_000
+"""Characters of the longest text to learn from, which bounds what the driver holds."""
 AROUND = 12
 CACHED = 600_000
 """Words that a task remembers before it starts afresh."""
@@ -46,6 +54,8 @@ SHAPE = {code: "9" if chr(code).isdigit() else "A" if chr(code).isupper() else "
          for code in range(0x250)}
 REPEATED = re.compile(r"(.)\1+")
 NAME = re.compile(r"\W{0,3}([a-z_]{3,12})")
+BETWEEN = re.compile(r"[=:/@?&]")
+"""What stands between the values of a word, such as an address."""
 EDGE = "\"'()[]{}<>,;.:!?"
 Span = tuple[str, int, int]
 
@@ -57,13 +67,14 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def word_features(word: str) -> tuple[str, ...]:
-    """Leading name of a word, and shape, length, changes of shape and digits of what stands behind its last ``=`` or ``:``."""
+    """Leading name of a word, and shape, length, changes of shape and digits of the longest value in it."""
     name = NAME.match(word.lower())
-    value = word[max(word.rfind("="), word.rfind(":")) + 1:].strip(EDGE) or word
-    shape = REPEATED.sub(r"\1", value[:64].translate(SHAPE))
+    value = max(BETWEEN.split(word), key=len).strip(EDGE) or word
+    kinds = value.translate(SHAPE)
+    shape = REPEATED.sub(r"\1", kinds)
     size = min(len(value), 40) // 4
-    digits = min(sum(map(str.isdigit, value[:64])), 12) // 3 if "9" in shape else 0
-    return (f"shape {shape[:5]}", f"length {size}", f"turns {min(len(shape), 12) // 3} {size // 2}",
+    digits = min(kinds.count("9"), 12) // 3
+    return (f"shape {shape[:5]}", f"length {size}", f"turns {min(len(shape), 12) // 3} {size // 2}", f"changes {min(len(shape), 15) // 2} {size}",
             f"digits {digits} {size // 2}", f"name {name[1]}" if name else "name")
 
 
@@ -186,32 +197,76 @@ def all_spans(documents: list[str], votes: Votes | None) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
+LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", LETTERS + DIGITS, LETTERS.upper() + DIGITS, LETTERS + LETTERS.upper() + DIGITS,
+             LETTERS + LETTERS.upper() + DIGITS + "+/", LETTERS + LETTERS.upper() + DIGITS + "-_!$%*"]
+NAMES = ["password", "secret", "token", "api_key", "auth", "private_key"]
+MADE_UP = 6
+"""Made-up secrets, and as many harmless words, in each text that the tagger learns from."""
+
+
+class Inventor:
+    """Makes up secrets and harmless words that look a little like them."""
+
+    def __init__(self, seed: int):
+        self.random = random.Random(seed)
+
+    def some(self, alphabet: str, least: int, most: int) -> str:
+        return "".join(self.random.choices(alphabet, k=self.random.randint(least, most)))
+
+    def name(self) -> str:
+        return self.random.choice([self.random.choice(NAMES), self.some(LETTERS, 3, 12)])
+
+    def secret(self) -> list[str]:
+        """The words of a secret: a random value, alone or with a name."""
+        value = self.some(self.random.choice(ALPHABETS), 10, self.random.randint(12, 48))
+        value = self.random.choice([value, value, self.some(LETTERS, 2, 5) + self.random.choice("_-") + value])
+        return self.random.choice([
+            [value], [f"{self.name()}={value}"], [f'{self.name()}="{value}"'], [f"{self.name()}:{value}"], [f"{self.name()}://{self.name()}:{value}@{self.name()}"],
+            [f'"{self.name()}":', f'"{value}",'], [f"{self.name()}:", value], [self.name(), "=", value]])
+
+    def harmless(self) -> str:
+        """A number, date, address, identifier or plain word."""
+        word = lambda: self.some("aeiou", 1, 1).join(self.some("bdlmnrst", 1, 1) for _ in range(self.random.randint(2, 5)))
+        number = lambda most: str(self.random.randrange(most))
+        return self.random.choice([
+            number(10 ** 12), f"20{number(90)}-{number(12)}-{number(28)}T{number(24)}:{number(60)}", ".".join(number(255) for _ in range(4)),
+            f"+{number(99)}-{number(999)}-{number(10 ** 7)}", f"{word()}.{word()}{number(99)}@{word()}.com",
+            f"https://www.{word()}.com/{word()}/{word()}-{number(999)}", "_".join(word() for _ in range(3)),
+            "".join(word().title() for _ in range(3)), f"{word()}={number(999)}", f"{word()}={word()}", f"{word()}()", word() * 3,
+            word().upper() * 2, f"{word()}-{word()}-{word()}", f"{word()}:{number(9999)}", f"<{word()}>"])
+
+
 def _examples(documents: list[str], seed: int) -> tuple[list[list[tuple[str, ...]]], np.ndarray, list[tuple[str, ...]]]:
-    """Stretches of words around pattern matches, and some others from each text, with their tags."""
-    random, rows, tags, files = np.random.default_rng(seed), [], [], []
+    """Stretches of words around secrets, harmless words and some other places of each text, with their tags."""
+    invent, rows, tags, files = Inventor(seed), [], [], []
     for text in documents:
         matches = list(re.finditer(r"\S+", text))
-        truth = np.full(len(matches), OUTSIDE)
-        starts = np.array([match.start() for match in matches])
-        centres = random.integers(len(matches), size=min(4, len(matches))).tolist() if matches else []
+        words, truth = [match[0] for match in matches], [OUTSIDE] * len(matches)
+        starts = [match.start() for match in matches]
         for _, start, end in sorted(pattern_spans(text), key=lambda span: span[1]):
-            first, last = int(np.searchsorted(starts, start, "right")) - 1, int(np.searchsorted(starts, end))
+            first, last = bisect_right(starts, start) - 1, bisect_left(starts, end)
             if truth[first] == OUTSIDE:
-                truth[first] = BEGIN
-                truth[first + 1:last] = INSIDE
-                centres.append(first)
+                truth[first:last] = [BEGIN] + [INSIDE] * (last - first - 1)
+        # Spots are worked through from the end, so that what is put in doesn't move those to come.
+        free = [n for n in range(len(words) + 1) if n == len(words) or truth[n] != INSIDE]
+        for turn, spot in enumerate(sorted(invent.random.choices(free, k=2 * MADE_UP), reverse=True)):
+            added = [invent.harmless()] if turn % 2 else invent.secret()
+            words[spot:spot] = added
+            truth[spot:spot] = [OUTSIDE] if turn % 2 else [BEGIN] + [INSIDE] * (len(added) - 1)
+        centres = [n for n, tag in enumerate(truth) if tag == BEGIN] + invent.random.choices(range(len(words)), k=4)
         for centre in centres:
-            places = range(max(centre - AROUND, 0), min(centre + AROUND, len(matches)))
-            rows.append([word_features(matches[n][0]) for n in places])
-            tags.append(np.pad(truth[places.start:places.stop], (0, 2 * AROUND - len(places)), constant_values=-1))
+            places = range(max(centre - AROUND, 0), min(centre + AROUND, len(words)))
+            rows.append([word_features(words[n]) for n in places])
+            tags.append(truth[places.start:places.stop] + [-1] * (2 * AROUND - len(places)))
             files.append(file_features(text, len(matches)))
     return rows, np.array(tags).reshape(-1, 2 * AROUND), files
 
 
 def train(documents: list[str], turns: int = 40, rate: float = 0.1, decay: float = 1e-3, seed: int = 0) -> Tagger | None:
-    """Fit the field by gradient ascent on its conditional likelihood; None without any example of a secret."""
+    """Fit the field by gradient ascent on its conditional likelihood; None without any text."""
     rows, tags, files = _examples(documents, seed)
-    if not (tags == BEGIN).any():
+    if not rows:
         return None
     number: dict[tuple[str, str], int] = {}
     where, which = [], []
@@ -255,12 +310,11 @@ def train(documents: list[str], turns: int = 40, rate: float = 0.1, decay: float
 
 
 def learn(documents: DataFrame, rows: int = SAMPLE_ROWS) -> Tagger | None:
-    """Train on the texts of a bounded sample in which the patterns find something, and on some of the others."""
-    sample = labelled_sample(documents.select("doc_id", "text").filter(F.col("text").isNotNull()), "doc_id", rows)
+    """Train on the texts of a bounded sample in which the patterns find something, and on some others."""
+    known = documents.select("doc_id", "text").filter(F.length("text").between(1, LONGEST))
     found = F.col("text").rlike(r"AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]")
-    some = F.pmod(F.xxhash64("doc_id", F.lit("clean")), F.lit(max(rows // 500, 1))) == 0
-    chosen = sorted(((row.text, str(row.doc_id)) for row in sample.filter(found | some).toLocalIterator()))
-    return train([text for text, _ in chosen])
+    chosen = labelled_sample(known, "doc_id", rows).filter(found).union(labelled_sample(known, "doc_id", OTHER_ROWS).filter(~found))
+    return train([text for text, _ in sorted((row.text, str(row.doc_id)) for row in chosen.toLocalIterator())])
 
 
 def find_secrets(df: DataFrame, tagger: Tagger | None, text: str = "text", into: str = "secrets") -> DataFrame:

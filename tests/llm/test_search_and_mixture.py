@@ -57,4 +57,6 @@ def test_prefixes_of_epochs(spark, documents):
     odd = {"domain": F.col("key"), "language": F.col("lang"), "source": F.col("source")}
     assert mixture.mix(documents, odd, {}).drop("mix_epoch").columns == documents.columns
     assert mixture.mix(documents, odd, {}).count() >= 5
+    again = mixture.mix(documents.withColumn("mix_epoch", F.lit("old")), odd, {})
+    assert again.columns == [*documents.columns, "mix_epoch"] and again.where("mix_epoch = 0").count() >= 5
     assert mixture.mix(documents.limit(0), odd, {}).count() == 0
