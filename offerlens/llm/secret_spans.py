@@ -69,7 +69,8 @@ def pattern_spans(text: str) -> list[Span]:
 def word_features(word: str) -> tuple[str, ...]:
     """Leading name of a word, and shape, length, changes of shape and digits of the longest value in it."""
     name = NAME.match(word.lower())
-    value = max(BETWEEN.split(word), key=len).strip(EDGE) or word
+    parts = BETWEEN.split(word)
+    value = (max(parts, key=len) if len(parts) > 1 else word).strip(EDGE) or word
     kinds = value.translate(SHAPE)
     shape = REPEATED.sub(r"\1", kinds)
     size = min(len(value), 40) // 4
