@@ -5,7 +5,9 @@ embeddings of its character n-grams, all hashed.  The network reads overlapping
 windows, so that an insult in the middle of a long text counts as much as in a
 short one, and the text's score rests on its worst window.  It is trained in
 numpy on a bounded, balanced sample of labelled rows: of a toxic text the window
-that looks worst so far, of a clean one the same, which teaches what to ignore.
+that looks worst so far, of a clean one the same, which teaches what to ignore.  So that
+few labels suffice, words and n-grams of fewer than ``COMMON`` sampled texts carry no
+weight, and a share of the words is hidden at random while training.
 
 Null and empty texts are one empty window.  Without labels of both kinds nothing
 can be learned, and every text scores 0.
@@ -29,6 +31,10 @@ WIDTH, STATES = 12, 8
 WORDS, GRAMS = 1 << 15, 1 << 13
 SAMPLE_ROWS = 1500
 """About how many rows of each label the network is trained on."""
+COMMON = 5
+"""In how many sampled texts a word or n-gram must occur to be learned; rarer ones only tell the texts apart."""
+HIDDEN = 0.2
+"""The share of words hidden in each step of the training."""
 Weights = dict[str, np.ndarray]
 
 
@@ -144,23 +150,39 @@ def worst(scores: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     return best
 
 
+def rare_inputs(documents: list[str]) -> dict[str, np.ndarray]:
+    """Which hashed words and n-grams occur in fewer than ``COMMON`` of the texts."""
+    texts_with = {"word": np.zeros(WORDS, int), "gram": np.zeros(GRAMS, int)}
+    for text in documents:
+        words = Words([text])
+        texts_with["word"][np.unique(words.hashed)] += 1
+        texts_with["gram"][np.unique(words.grams)] += 1
+    return {name: counts < COMMON for name, counts in texts_with.items()}
+
+
 def train(documents: list[str], toxic: list[int], steps: int = 190, batch: int = 64, rate: float = 0.02, seed: int = 0) -> Weights:
     """Fit the network by Adam, then the border between the worst windows of toxic and clean texts."""
     weights, random, truth = new_weights(seed), np.random.default_rng(seed), np.array(toxic, np.float32)
     mean = {name: np.zeros_like(value) for name, value in weights.items()}
     square = {name: np.zeros_like(value) for name, value in weights.items()}
+    rare = rare_inputs(documents)
+    for name, rows in rare.items():
+        weights[name][rows] = 0
     turn = 0
     while turn < steps:
         order = random.permutation(len(documents))
         for start in range(0, len(order), batch):
             chosen = order[start:start + batch]
             words = Words([documents[n] for n in chosen])
+            words.windows = np.where(random.random(words.windows.shape) < HIDDEN, 0, words.windows)
             vectors = words.inputs(weights)
             scores = read(weights, vectors, words.windows) + random.normal(0, 0.1, len(words.windows))
             ranked = np.lexsort((-scores, words.owner))
             picked = ranked[np.searchsorted(words.owner[ranked], np.arange(len(chosen)))]
             turn += 1
             for name, slope in slopes(weights, words, vectors, words.windows[picked], truth[chosen]).items():
+                if name in rare:
+                    slope[rare[name]] = 0
                 mean[name] += 0.1 * (slope - mean[name])
                 square[name] += 0.01 * (slope ** 2 - square[name])
                 weights[name] -= rate * (mean[name] / (1 - 0.9 ** turn)) / (np.sqrt(square[name] / (1 - 0.99 ** turn)) + 1e-6)
