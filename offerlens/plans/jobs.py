@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
-from offerlens.operators import catalog, feeds, history, matching, nearest, plan_feed, trends, value
+from offerlens.operators import catalog, feeds, history, matching, nearest, plan_feed, price_levels, trends, value
 from offerlens.operators import listing_changes as changes
 from offerlens.plans import compare, ingest, load, position, refresh, repair
 from offerlens.session import new_folder, tune_session, written_once
@@ -264,6 +264,11 @@ def price_changes(spark, data_dir):
     return trends.price_changes(_prices(spark, data_dir))
 
 
+def price_change_points(spark, data_dir):
+    """When a configuration's price moved to a new level for good, short promotions aside."""
+    return price_levels.price_change_points(_prices(spark, data_dir))
+
+
 def provider_price_index(spark, data_dir):
     return trends.provider_price_index(_configs(spark, data_dir), _prices(spark, data_dir))
 
