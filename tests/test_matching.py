@@ -195,3 +195,32 @@ def test_new_matches_by_mode(spark):
 
     assert pairs("reference") == [("B", "2")]
     assert pairs("corrected") == [("A", "2"), ("B", "1"), ("B", "2")]
+
+
+def above_pairs(df):
+    """The steps of a plan that handle single pairs."""
+    return df._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+
+
+def test_pairs_are_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PACK_ROWS", 3)
+    own = own_df(spark, [{"gpu": "GTX 1070", "gpu_count": 1 + n % 2} for n in range(8)])
+    offers = offer_df(spark, [{"id": f"g{n}", "gpu": "GTX 1070", "gpu_count": 1} for n in range(20)])
+    found = matching.match_gpu_configs(own, offers, spark.createDataFrame(ANALOGS, "gpu string, analog string"))
+    assert found.count() == found.distinct().count() == 160
+    own_side, offer_side = matching.cpu_sides(own_df(spark, [{}] * 8), offer_df(spark, [{"id": f"r{n}"} for n in range(20)]))
+    stages = matching.cpu_stages(matching.each_own(own_side, ids=["uuid"]),
+                                 matching.each_offer(offer_side, ids=["competitor_conf_id"]), ids=["uuid", "competitor_conf_id"])
+    for pairs in (found, stages["block"], stages["exact"]):
+        assert pairs.count() == 160 and "Join" not in above_pairs(pairs) and "Aggregate" not in above_pairs(pairs)
+
+
+def test_new_matches_are_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PACK_ROWS", 3)
+    found = spark.createDataFrame([(a, b, "p", 0) for a in "ABCD" for b in "123456789"],
+                                  "company_conf_id string, competitor_conf_id string, provider string, total_match int")
+    stored = spark.createDataFrame([("A", "1", 1), ("Z", "2", 1)], schemas.MATCH_SCHEMA)
+    for mode, expected in (("reference", 24), ("corrected", 35)):
+        new = matching.new_matches(found, stored, mode)
+        assert new.count() == new.distinct().count() == expected
+        assert "Join" not in above_pairs(new) and "Aggregate" not in above_pairs(new)
