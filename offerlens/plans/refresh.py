@@ -6,30 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens import schemas
+from offerlens.operators import matching
 from offerlens.session import written_once
 from offerlens.sources import tables
 
-PAIR = ["company_conf_id", "competitor_conf_id"]
+PAIR = matching.PAIR_IDS
 
 
-def match_changes(found: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every pair that is found, stored or both, with its status: new, stale, kept or changed."""
-    nothing = F.lit(None).cast("int")
-    both = found.select(*PAIR, F.col("total_match").cast("int").alias("total_match"), nothing.alias("stored_match")).unionByName(
-        stored.select(*PAIR, nothing.alias("total_match"), F.col("total_match").cast("int").alias("stored_match")))
-    pairs = both.groupBy(*PAIR).agg(F.max("total_match").alias("total_match"), F.max("stored_match").alias("stored_match"))
-    status = (F.when(F.col("stored_match").isNull(), "new").when(F.col("total_match").isNull(), "stale")
-              .when(F.col("total_match") == F.col("stored_match"), "kept").otherwise("changed"))
-    return pairs.select(*PAIR, status.alias("status"), "total_match", "stored_match")
+def match_changes(found: matching.Found | DataFrame, stored: DataFrame) -> DataFrame:
+    """Every pair that is found, stored or both, with its status: new, stale, kept or changed.
 
-
-def refresh_matches(found: DataFrame, stored: DataFrame, target: str) -> DataFrame:
+    Stored pairs are looked up among the found ones, so that new pairs are never shuffled.
+    """
+    found = matching.as_found(found)
+    stored = written_once(stored.groupBy(*PAIR).agg(F.max("total_match").cast("int").alias("stored_match")))
+    hits = written_once(matching.stored_among(found, stored))
+    status = (F.when(F.col("total_match").isNull(), "stale").when(F.col("total_match") == F.col("stored_match"), "kept")
+              .otherwise("changed"))
+    known = stored.join(hits.select(*PAIR, "total_match"), PAIR, "left").withColumn("status", status)
+    new = matching.without(found, hits).withColumns({"status": F.lit("new"), "stored_match": F.lit(None).cast("int")})
+    columns = [*PAIR, "status", F.col("total_match").cast("int").alias("total_match"), "stored_match"]
+    return new.select(*columns).unionByName(known.select(*columns))
+
+
+def refresh_matches(found: matching.Found | DataFrame, stored: DataFrame, target: str) -> DataFrame:
     """Write the refreshed match table to the folder ``target`` and return what changed.
 
     The stored table stays as it is, so a stop part-way loses nothing: switch to
     ``target`` once this returned.
     """
-    changes = written_once(match_changes(found, stored))
+    changes = match_changes(found, stored)
     changes.where(F.col("total_match").isNotNull()).select(*PAIR, "total_match").write.parquet(
         tables.table_path(target, schemas.MATCHES))
     return changes
