@@ -233,3 +233,13 @@ def test_latest_page_per_slot(spark):
         "received_at timestamp, http_status int, body string")
     got = sorted((r.region or "", r.page_id) for r in latest_listing_pages(pages).collect())
     assert got == [("", 5), ("msk-1", 2)]
+
+
+def test_cards_are_handed_on_before_the_batch_ends(monkeypatch):
+    from offerlens.sources import html_cards
+    monkeypatch.setattr(html_cards, "HELD_CARDS", 5)
+    card = f'<div class="{html_cards.CARD_CLASS}"><span class="{html_cards.CLASS_PREFIX}title">Xeon</span></div>'
+    pages = html_cards.pd.DataFrame({"page_id": range(10), "page_no": 1, "body": [card * 2] * 9 + [None]})
+    frames = list(html_cards._cards_of_batches(iter([pages])))
+    assert [len(frame) for frame in frames] == [6, 6, 6, 1]
+    assert [page for frame in frames for page in frame["page_id"]] == [*sorted([*range(9)] * 2), 9]
