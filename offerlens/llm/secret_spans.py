@@ -47,7 +47,7 @@ OTHER_ROWS = 400
 LONGEST = 50_000
 """Characters of the longest text to learn from, which bounds what the driver holds."""
 AROUND = 12
-CACHED = 600_000
+CACHED = 150_000
 """Words that a task remembers before it starts afresh."""
 ROLES = ("own", "before", "after")
 SHAPE = {code: "9" if chr(code).isdigit() else "A" if chr(code).isupper() else "a" if chr(code).isalpha() else chr(code)
