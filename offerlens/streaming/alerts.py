@@ -1,27 +1,21 @@
 """Alerts while competitor prices stream in: a matched offer falls below the price of an own product.
 
-The stream keeps each matched offer's lowest price per day as state.  A price row that
-changes a day, or what was the day before it, sends that day on again, so a late price
-corrects what was said before.  Days are written per micro-batch, a batch replayed
-after a restart overwrites its own, and the newest version of a day counts.
+Each micro-batch writes the lowest price that it has of every matched offer and day to a
+folder of its own; a batch replayed after a restart overwrites it.  The alerts are read from
+the lowest prices of all batches, so a late price corrects what was said before, and the
+stream holds no state in memory, however long the price history grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from offerlens.operators.history import is_price
 
 PRICE_SCHEMA = "id_config string, price double, date date"
-DAY = "competitor_conf_id string, day int, price double, previous_price double"
-NO_DAY = 0.0
-"""Stands for the previous price where there is no earlier priced day."""
+DAY = "competitor_conf_id string, date date, price double"
 
 
 def watched_products(own: DataFrame, matches: DataFrame) -> DataFrame:
@@ -32,46 +26,28 @@ def watched_products(own: DataFrame, matches: DataFrame) -> DataFrame:
     return priced.join(pairs, "company_conf_id")
 
 
-def _changed_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The priced days of one offer that new rows change, each with the price of the priced day before."""
-    days, lows = state.get if state.exists else ([], [])
-    known = dict(zip(days, lows, strict=True))
-    before, fresh = _with_previous(known), dict(known)
-    for batch in batches:
-        for day, price in batch.groupby("day")["price"].min().items():
-            fresh[int(day)] = min(float(price), fresh.get(int(day), float(price)))
-    after = _with_previous(fresh)
-    state.update((list(fresh), list(fresh.values())))
-    changed = [(key[0], day, *prices) for day, prices in after.items() if before.get(day) != prices]
-    if changed:
-        yield pd.DataFrame(changed, columns=["competitor_conf_id", "day", "price", "previous_price"])
-
-
-def _with_previous(lows: dict[int, float]) -> dict[int, tuple[float, float]]:
-    days = sorted(lows)
-    return {day: (lows[day], lows.get(earlier, NO_DAY)) for earlier, day in zip([None, *days], days, strict=False)}
+def lowest_by_day(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("competitor_conf_id", "date").agg(F.min("price").alias("price"))
 
 
-def priced_days(prices: DataFrame, matches: DataFrame) -> DataFrame:
-    """The priced days of matched offers as a stream of new and corrected rows."""
+def matched_prices(prices: DataFrame, matches: DataFrame) -> DataFrame:
+    """The real prices of matched offers."""
     matched = matches.select(F.col("competitor_conf_id").alias("id_config")).distinct()
-    rows = prices.where(is_price(F.col("price"))).join(matched, "id_config", "left_semi").select(
-        F.col("id_config").alias("competitor_conf_id"), F.unix_date("date").alias("day"), "price")
-    return rows.groupBy("competitor_conf_id").applyInPandasWithState(
-        _changed_days, DAY, "days array<int>, lows array<double>", "update", "NoTimeout")
+    return prices.where(is_price(F.col("price"))).join(matched, "id_config", "left_semi").select(
+        F.col("id_config").alias("competitor_conf_id"), "date", "price")
 
 
 def start_alerts(spark: SparkSession, landing: str, matches: DataFrame, output: str, checkpoint: str,
                  files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Follow the prices that land in ``landing`` and write the days they change to ``output``."""
+    """Follow the prices that land in ``landing`` and write the lowest price of each day to ``output``."""
     reader = spark.readStream.schema(PRICE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        lowest_by_day(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    writer = (priced_days(reader.parquet(landing), matches).writeStream.outputMode("update")
+    writer = (matched_prices(reader.parquet(landing), matches).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -79,10 +55,8 @@ def start_alerts(spark: SparkSession, landing: str, matches: DataFrame, output:
 
 def read_alerts(spark: SparkSession, output: str, own: DataFrame, matches: DataFrame) -> DataFrame:
     """All alerts as they stand after the newest micro-batch."""
-    newest = F.max(F.struct("batch_id", "price", "previous_price")).alias("newest")
-    days = (spark.read.schema(f"{DAY}, batch_id long").parquet(output).groupBy("competitor_conf_id", "day").agg(newest)
-            .select("competitor_conf_id", F.date_from_unix_date("day").alias("date"), "newest.price", "newest.previous_price"))
-    previous = F.nullif(F.col("previous_price"), F.lit(NO_DAY))
+    by_day = Window.partitionBy("competitor_conf_id").orderBy("date")
+    days = lowest_by_day(spark.read.schema(DAY).parquet(output)).withColumn("previous_price", F.lag("price").over(by_day))
     below = (F.col("price") < F.col("own_price")) & F.coalesce(F.col("previous_price") >= F.col("own_price"), F.lit(True))
-    return (days.withColumn("previous_price", previous).join(watched_products(own, matches), "competitor_conf_id").where(below)
+    return (days.join(watched_products(own, matches), "competitor_conf_id").where(below)
             .select("own_uuid", "competitor_conf_id", "date", "company_conf_id", "total_match", "own_price", "price", "previous_price"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from offerlens import schemas
 from offerlens.plans import refresh
@@ -61,3 +62,13 @@ def test_alerts_do_not_depend_on_arrival(spark, scratch_dir):
             alerts.start_alerts(spark, landing, pairs, output, checkpoint, files_per_batch=1).awaitTermination()
             seen = plain_alerts(prices[:part * 100 + 100], own, matches)
             assert set(map(tuple, alerts.read_alerts(spark, output, products, pairs).collect())) == seen
+
+
+def test_alerts_hold_no_state(spark, scratch_dir):
+    """The state of an offer would grow with its price history."""
+    landing, output, checkpoint = (f"{scratch_dir}/{name}" for name in ("plain-landing", "plain-days", "plain-checkpoint"))
+    spark.createDataFrame([("a", 9.0, DAY), ("a", 7.0, DAY), ("other", 5.0, DAY)], schemas.PRICE_SCHEMA).write.parquet(landing)
+    pairs = spark.createDataFrame([("x", "a", 1)], schemas.MATCH_SCHEMA)
+    alerts.start_alerts(spark, landing, pairs, output, checkpoint).awaitTermination()
+    assert [(r.competitor_conf_id, r.price) for r in spark.read.parquet(output).collect()] == [("a", 7.0)]
+    assert Path(checkpoint, "offsets").exists() and not Path(checkpoint, "state").exists()
