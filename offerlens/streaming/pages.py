@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlens import schemas
+from offerlens.operators import feeds
 from offerlens.plans import ingest, load
+from offerlens.session import tune_session, written_once
 from offerlens.sources import tables
 from offerlens.sources.pages import PAGE_COLUMNS, clean_provider
 
@@ -79,54 +81,58 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
-def ingest_batch(pages: DataFrame, batch_id: int, store: str, log: str, mode: str = "reference") -> None:
-    """Ingest one micro-batch of pages into the store, safely repeatable.
+def ingest_batch(outcomes: DataFrame, batch_id: int, store: str, log: str) -> None:
+    """Bring what became of one micro-batch of pages into the store, safely repeatable.
 
     The batch's rows are first computed against the store and written to a
     per-batch log (new configs, rejects, then the price rows, whose presence
-    marks the log complete).  Only then are they appended to the store, each
-    append minus what the store already holds.  A batch replayed after a stop
-    finds its log and re-applies it, so nothing is lost or repeated; a key
+    marks the log complete).  Only then are they appended to the store.  A batch
+    replayed after a stop finds its log and re-applies it minus what the store
+    already holds, so nothing is lost or repeated; a key
     first seen in two batches gets one config, because the second batch finds
     it stored.
     """
-    spark = pages.sparkSession
+    spark = outcomes.sparkSession
     where = f"{log}/batch_id={batch_id}"
-    if not _complete(spark, f"{where}/prices"):
-        offers = ingest.ingest_offers(pages, mode)
-        facts = load.price_facts(offers, tables.read_configs(spark, store)).checkpoint(eager=True)
+    replayed = _complete(spark, f"{where}/prices")
+    if not replayed:
+        outcomes = written_once(outcomes)
+        offers = feeds.readable_offers(outcomes)
+        facts = written_once(load.price_facts(offers, tables.read_configs(spark, store)))
         fresh = facts.where("is_new").dropDuplicates(["id_config"]).select(*schemas.CONFIG_COLUMNS)
         fresh.write.mode("overwrite").parquet(f"{where}/configs")
-        ingest.ingest_rejects(pages, mode).write.mode("overwrite").parquet(f"{where}/rejects")
+        ingest.refused_rows(outcomes).write.mode("overwrite").parquet(f"{where}/rejects")
         rows = load.new_prices(facts, tables.read_prices(spark, store)).select("id_config", "price", "date")
         rows.write.mode("overwrite").parquet(f"{where}/prices")
-    apply_log(spark, where, store)
-
-
-def apply_log(spark: SparkSession, where: str, store: str) -> None:
-    """Append a batch log's configs, then its prices, skipping rows already stored."""
-    configs = spark.read.parquet(f"{where}/configs")
-    missing = configs.join(tables.read_configs(spark, store).select("id_config"), "id_config", "left_anti")
-    missing = missing.checkpoint(eager=True)
-    if not missing.isEmpty():
-        tables.append_table(missing.select(*schemas.CONFIG_COLUMNS), store, schemas.CONFIGS)
-    prices = spark.read.parquet(f"{where}/prices")
-    days = prices.select("date").distinct()
-    stored = tables.read_prices(spark, store).join(days, "date", "left_semi")
-    cond = ((prices["id_config"] == stored["id_config"]) & prices["price"].eqNullSafe(stored["price"])
-            & (prices["date"] == stored["date"]))
-    fresh = prices.join(stored, cond, "left_anti").checkpoint(eager=True)
-    if not fresh.isEmpty():
-        tables.append_table(fresh, store, schemas.PRICES)
+    apply_log(spark, where, store, replayed)
+
+
+def apply_log(spark: SparkSession, where: str, store: str, replayed: bool = True) -> None:
+    """Append a batch log's configs, then its prices; of a replayed log, only the rows not stored yet."""
+    configs, prices = spark.read.parquet(f"{where}/configs"), spark.read.parquet(f"{where}/prices")
+    if replayed:
+        configs = written_once(configs.join(tables.read_configs(spark, store).select("id_config"), "id_config", "left_anti"))
+        days = prices.select("date").distinct()
+        stored = tables.read_prices(spark, store).join(days, "date", "left_semi")
+        cond = ((prices["id_config"] == stored["id_config"]) & prices["price"].eqNullSafe(stored["price"])
+                & (prices["date"] == stored["date"]))
+        prices = written_once(prices.join(stored, cond, "left_anti"))
+    if not configs.isEmpty():
+        tables.append_table(configs.select(*schemas.CONFIG_COLUMNS), store, schemas.CONFIGS)
+    if not prices.isEmpty():
+        tables.append_table(prices, store, schemas.PRICES)
 
 
 def start_ingest(spark: SparkSession, landing: str, store: str, log: str, checkpoint: str,
                  files_per_batch: int | None = None, mode: str = "reference",
                  available_now: bool = True) -> StreamingQuery:
-    """Ingest landing pages into ``store`` micro-batch by micro-batch."""
-    writer = (page_stream(spark, landing, files_per_batch).writeStream
+    """Ingest landing pages into ``store`` micro-batch by micro-batch.
+
+    The pages are parsed by the stream itself, whose long plan is built once and not for every micro-batch.
+    """
+    writer = (feeds.page_outcomes(page_stream(tune_session(spark), landing, files_per_batch), mode).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, store, log, mode)))
+              .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, store, log)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

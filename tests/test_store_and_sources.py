@@ -11,9 +11,10 @@ import pytest
 
 from conftest import page_rows
 from offerlens import schemas
-from offerlens.operators import plan_feed
+from offerlens.operators import feeds, plan_feed
 from offerlens.plans import ingest, repair
 from offerlens.sources import tables
+from offerlens.streaming import pages as streams
 
 
 def plan(**over):
@@ -62,3 +63,21 @@ def test_repair_keeps_every_distinct_row_and_settles(spark, scratch_dir):
     repair.repair_store(spark, new, again)
     for read in (tables.read_configs, tables.read_prices, tables.read_matches):
         assert sorted(map(str, read(spark, new).collect())) == sorted(map(str, read(spark, again).collect()))
+
+
+def test_ingest_stream_plans_its_parsing_once(spark, scratch_dir, monkeypatch):
+    """Micro-batches share one parsing plan, and a key seen in two of them gets one configuration."""
+    store, landing, log, checkpoint = (f"{scratch_dir}/{name}" for name in ("store", "landing", "log", "checkpoint"))
+    spark.createDataFrame([], schemas.CONFIG_SCHEMA).write.parquet(tables.table_path(store, schemas.CONFIGS))
+    spark.createDataFrame([], schemas.PRICE_SCHEMA).write.parquet(tables.table_path(store, schemas.PRICES))
+    rec = {"cpu_vendor_short": "Intel Xeon E3-1236", "cpu_cores": 4, "cpu_vendor": "x, 2.6", "memory": 8000,
+           "memory_type": "DDR4", "disk_desc": "1 x 1 ТБ HDD"}
+    for page_id, price in enumerate(("1000", "2000")):
+        page = page_rows(spark, [(page_id, "p", "flat", {"body": [rec | {"price": price}, {}]})])
+        page.coalesce(1).write.parquet(f"{landing}/arrival={page_id}")
+    plans, parse = [], feeds.page_outcomes
+    monkeypatch.setattr(feeds, "page_outcomes", lambda *args: plans.append(args) or parse(*args))
+    streams.start_ingest(spark, landing, store, log, checkpoint, files_per_batch=1).awaitTermination()
+    assert len(plans) == 1
+    assert sorted(r.price for r in tables.read_prices(spark, store).collect()) == [1000.0, 2000.0]
+    assert tables.read_configs(spark, store).count() == 1 and streams.read_ingest_rejects(spark, log).count() == 2
