@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from offerlens import schemas
 from offerlens.operators import matching
+from offerlens.sources import tables
 
 BASE = {"cpu_model_1": "XEON", "cpu_model_2": "SILVER", "cpu_gen": "4214", "cpu_count": 1, "gpu": None,
         "gpu_count": 0, "cores": 12, "frequency": 2.2, "ram": 64, "ram_type": "DDR4", "hdd_size": 0,
@@ -224,3 +228,9 @@ def test_new_matches_are_never_shuffled(spark, monkeypatch):
         new = matching.new_matches(found, stored, mode)
         assert new.count() == new.distinct().count() == expected
         assert "Join" not in above_pairs(new) and "Aggregate" not in above_pairs(new)
+
+
+def test_pairs_of_many_ids_are_stored_in_few_bytes(spark, scratch_dir):
+    pairs = spark.range(0, 600_000, 1, 1).select(F.sha2((F.col("id") % 30_000).cast("string"), 256).alias("competitor_conf_id"))
+    tables.append_table(pairs, scratch_dir, "pairs")
+    assert sum(f.stat().st_size for f in Path(scratch_dir, "pairs.parquet").glob("*.parquet")) < 5_000_000
