@@ -230,6 +230,15 @@ def test_new_matches_are_never_shuffled(spark, monkeypatch):
         assert "Join" not in above_pairs(new) and "Aggregate" not in above_pairs(new)
 
 
+def test_packs_are_opened_in_more_tasks_than_their_size_asks_for(spark):
+    ids = spark.range(30_000).select(F.lit("one").alias("offer_key"), F.col("id").alias("competitor_conf_id"))
+    wanted = spark.createDataFrame([("A", "one"), ("B", "one")], "company_conf_id string, offer_key string")
+    many = spark.range(30_000).select((F.col("id") % 100).cast("string").alias("offer_key"), F.col("id").alias("competitor_conf_id"))
+    assert matching.beside(wanted, matching.packed(ids, "offer_key"), "offer_key").count() == 60_000
+    pairs = matching.beside(many.select("offer_key").distinct(), matching.packed(many, "offer_key"), "offer_key")
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 6
+
+
 def test_pairs_of_many_ids_are_stored_in_few_bytes(spark, scratch_dir):
     pairs = spark.range(0, 600_000, 1, 1).select(F.sha2((F.col("id") % 30_000).cast("string"), 256).alias("competitor_conf_id"))
     tables.append_table(pairs, scratch_dir, "pairs")
