@@ -81,3 +81,13 @@ def test_ingest_stream_plans_its_parsing_once(spark, scratch_dir, monkeypatch):
     assert len(plans) == 1
     assert sorted(r.price for r in tables.read_prices(spark, store).collect()) == [1000.0, 2000.0]
     assert tables.read_configs(spark, store).count() == 1 and streams.read_ingest_rejects(spark, log).count() == 2
+
+
+def test_python_workers_get_large_pages_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch[["page_id"]].head(1).assign(page_id=len(batch))
+
+    pages = spark.range(0, 64, 1, 1).selectExpr("id AS page_id", "repeat('x', 1000000) AS body")
+    found = [row.page_id for row in pages.mapInPandas(sizes, "page_id long").collect()]
+    assert sum(found) == 64 and max(found) < 20
