@@ -243,3 +243,9 @@ def test_pairs_of_many_ids_are_stored_in_few_bytes(spark, scratch_dir):
     pairs = spark.range(0, 600_000, 1, 1).select(F.sha2((F.col("id") % 30_000).cast("string"), 256).alias("competitor_conf_id"))
     tables.append_table(pairs, scratch_dir, "pairs")
     assert sum(f.stat().st_size for f in Path(scratch_dir, "pairs.parquet").glob("*.parquet")) < 5_000_000
+
+
+def test_offers_listed_again_for_equal_products_are_stored_once(spark, scratch_dir):
+    pairs = spark.range(0, 2_400_000, 1, 1).select((F.col("id") % 60_000).cast("string").alias("competitor_conf_id"))
+    tables.append_table(pairs, scratch_dir, "pairs")
+    assert sum(f.stat().st_size for f in Path(scratch_dir, "pairs.parquet").glob("*.parquet")) < 1_000_000
