@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,10 @@ def frequent_segments(df: DataFrame, text: str = "text", rows: int = TABLE_ROWS)
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in chunks(batches, text):
-            for value in texts(batch, text):
-                counts.update(value.split(" ")[1:])
+            # Segments found once in a piece of text are left out: they would fill the summary for nothing.
+            found = pc.value_counts(pc.list_flatten(pc.split_pattern(batch.column(text), " ")))
+            found = found.filter(pc.greater(found.field("counts"), 1))
+            counts.update(dict(zip(found.field("values").to_pylist(), found.field("counts").to_pylist(), strict=True)))
             if len(counts) > 20 * rows:
                 counts = _largest(counts, 10 * rows)
         counts = Counter({segment: n for segment, n in counts.items() if len(segment) <= 64})
