@@ -22,6 +22,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,23 +114,29 @@ def compressed(ids: np.ndarray) -> Grammar:
     while before is None or len(symbols) <= SHRINKS * before:
         before = len(symbols)
         pairs = symbols[:-1] << 32 | symbols[1:]
-        kinds, counts = np.unique(pairs, return_counts=True)
-        kinds, counts = kinds[counts >= LEAST], counts[counts >= LEAST]
-        if not len(kinds):
+        kind, kinds = pd.factorize(pairs)
+        counts = np.bincount(kind, minlength=len(kinds))
+        counts[counts < LEAST] = 0
+        often = np.flatnonzero(counts)
+        if not len(often):
             break
-        kind = np.minimum(np.searchsorted(kinds, pairs), len(kinds) - 1)
-        weight = np.pad(np.where(kinds[kind] == pairs, counts[kind], 0), 1)
+        often = often[np.argsort(kinds[often])]
+        place = np.zeros(len(kinds), np.int64)
+        place[often] = np.arange(len(often))
+        weight = np.pad(counts[kind], 1)
         again = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
         if len(again):  # in a run of one id, every second pair is left out
             begins = np.maximum.accumulate(np.where(np.diff(again, prepend=-1) > 1, again, 0))
             weight[again[(again - begins) % 2 == 0] + 1] = 0
         at = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
-        used = np.bincount(kind[at], minlength=len(kinds)) >= LEAST // 2
-        at = at[used[kind[at]]]
+        chosen = place[kind[at]]
+        used = np.bincount(chosen, minlength=len(often)) >= LEAST // 2
+        at, chosen = at[used[chosen]], chosen[used[chosen]]
         number = np.cumsum(used) - 1 + first + known
-        rules.append(np.column_stack([kinds[used] >> 32, kinds[used] & 0xFFFFFFFF]))
-        known += len(rules[-1])
-        symbols[at] = number[kind[at]]
+        ruled = kinds[often[used]]
+        rules.append(np.column_stack([ruled >> 32, ruled & 0xFFFFFFFF]))
+        known += len(ruled)
+        symbols[at] = number[chosen]
         symbols = np.delete(symbols, at + 1)
     lengths = np.ones(first + known, np.int64)
     for number, (left, right) in enumerate(np.concatenate(rules).tolist() if rules else [], first):
